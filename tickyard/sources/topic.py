@@ -35,9 +35,10 @@ def kafka_source(spark: SparkSession, bootstrap_servers: str, topic: str,
     )
 
 
-def file_topic_source(spark: SparkSession, path: str, files_per_trigger: int | None = 1) -> DataFrame:
-    """Read a landing folder of message files as a stream, oldest files first."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+def file_topic_source(spark: SparkSession, path: str, files_per_trigger: int | None = 1,
+                      schema=MESSAGE_SCHEMA) -> DataFrame:
+    """Read a landing folder of Parquet files as a stream, oldest files first."""
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     return reader.parquet(path)
@@ -52,19 +53,24 @@ def kafka_sink(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
 
 def land_messages(messages: DataFrame, path: str, chunks: int = 1,
                   order_col: str = "msg_id") -> None:
-    """Append messages to a landing folder in ``chunks`` arrival-ordered writes.
+    """Append topic messages (``MESSAGE_SCHEMA`` columns) to a landing folder."""
+    cols = [f.name for f in MESSAGE_SCHEMA.fields]
+    prepared = messages
+    for c in cols:
+        if c not in prepared.columns:
+            prepared = prepared.withColumn(c, F.lit(None).cast(MESSAGE_SCHEMA[c].dataType))
+    land_rows(prepared.select(*cols), path, chunks, order_col)
+
+
+def land_rows(rows: DataFrame, path: str, chunks: int = 1, order_col: str = "msg_id") -> None:
+    """Append rows to a landing folder in ``chunks`` arrival-ordered writes.
 
     Each chunk holds a contiguous range of ``order_col`` and is written by its
     own job, so a file stream over the folder sees the chunks in arrival
     order, one micro-batch per chunk. The ranges come from the data's own
     quantiles, so chunks are balanced however the ids are spread.
     """
-    cols = [f.name for f in MESSAGE_SCHEMA.fields]
-    missing = [c for c in cols if c not in messages.columns]
-    prepared = messages
-    for c in missing:
-        prepared = prepared.withColumn(c, F.lit(None).cast(MESSAGE_SCHEMA[c].dataType))
-    prepared = prepared.select(*cols)
+    prepared = rows
     if chunks <= 1:
         prepared.write.mode("append").parquet(path)
         return
