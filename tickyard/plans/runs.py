@@ -17,7 +17,7 @@ from tickyard.plans import produce, serving, universe_jobs
 from tickyard.session import scratch_path
 from tickyard.sources.jdbc import derby_memory_url, derby_properties
 from tickyard.sources.store import VersionedTable
-from tickyard.sources.tables import read_table
+from tickyard.sources.tables import read_table, table_path
 
 SNAPSHOT_AS_OF_MS = 1_760_000_000_000
 
@@ -175,14 +175,14 @@ def promote_staging(spark: SparkSession, root: str) -> DataFrame:
     """Promote staged ticks into a new version of the serving table."""
     table = VersionedTable(scratch_path(spark, "serving"))
     return serving.promote(table, _t(spark, root, "staged_ticks"), 1,
-                           initial=lambda: _t(spark, root, "serving_ticks"))
+                           initial_path=table_path(root, "serving_ticks"))
 
 
 def export_snapshot_index(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the serving snapshot into a copy of the search index."""
     index = VersionedTable(scratch_path(spark, "index"))
     return serving.export_snapshot(_t(spark, root, "serving_ticks"), index, 1,
-                                   initial=lambda: _t(spark, root, "index_documents"))
+                                   initial_path=table_path(root, "index_documents"))
 
 
 def index_change_set(spark: SparkSession, root: str) -> DataFrame:

@@ -23,11 +23,15 @@ log = logging.getLogger(__name__)
 
 
 def promote(serving: VersionedTable, staged: DataFrame, version: int,
-            initial: Callable[[], DataFrame] | None = None) -> DataFrame:
-    """Write serving ``version`` = the newest earlier version plus unseen staged pairs."""
+            initial_path: str | None = None) -> DataFrame:
+    """Write serving ``version`` = the newest earlier version plus unseen staged pairs.
+
+    ``initial_path`` is an existing serving dataset adopted as version 0 when
+    the table has no version yet.
+    """
     spark = staged.sparkSession
-    if initial is not None:
-        serving.ensure(initial)
+    if initial_path is not None:
+        serving.adopt(spark, initial_path)
     base = serving.latest(spark, below=version)
     if base is None:
         raise FileNotFoundError("serving table has no version to promote into")
@@ -36,15 +40,16 @@ def promote(serving: VersionedTable, staged: DataFrame, version: int,
 
 
 def export_snapshot(serving: DataFrame, index: VersionedTable, version: int,
-                    initial: Callable[[], DataFrame],
+                    initial_path: str,
                     report: Callable[[str], None] = log.info) -> DataFrame:
     """Upsert the newest tick per symbol of ``serving`` into the index as sparse documents.
 
-    The index is created from ``initial()`` only when absent. Documents are
-    replaced whole by id = symbol; ids missing from the snapshot stay.
+    The index is created from the dataset at ``initial_path`` only when
+    absent. Documents are replaced whole by id = symbol; ids missing from
+    the snapshot stay.
     """
     spark = serving.sparkSession
-    index.ensure(initial)
+    index.adopt(spark, initial_path)
     base = index.latest(spark, below=version)
     documents = snapshot_documents(newest_per_symbol(symbol_rows(serving)))
     if index.commit(upsert_documents(index.read(spark, base), documents), version):

@@ -11,6 +11,8 @@ this package safe to replay:
   where every change writes a complete new version folder, and a tiny commit
   log records finished versions. Readers see the newest committed version;
   a version is never rewritten once committed.
+* ``ChangeLogTable``: a keyed table whose micro-batches write only the keys
+  they changed, merged on read; for tables that grow with time (bars).
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
+_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("path", T.StringType())])
 
 
 class BatchTable:
@@ -106,20 +108,33 @@ class JdbcBatchTable:
 
 
 class VersionedTable:
-    """A table kept as complete versions under ``root`` plus a commit log."""
+    """A table kept as complete versions plus a commit log.
+
+    Each log entry names a version and the folder holding it: a folder the
+    table wrote under ``root``, or an existing dataset adopted as the first
+    version without copying it.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
+        self._known: dict[int, str] | None = None
+
+    def _entries(self, spark: SparkSession) -> dict[int, str]:
+        # The log is read once; later commits by this writer update the copy.
+        if self._known is None:
+            try:
+                log = spark.read.schema(_LOG_SCHEMA).json(self.log_path)
+                self._known = {int(r.version): r.path for r in log.collect()}
+            except Exception as err:
+                if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                    self._known = {}
+                else:
+                    raise
+        return self._known
 
     def versions(self, spark: SparkSession) -> list[int]:
-        try:
-            log = spark.read.schema(_LOG_SCHEMA).json(self.log_path)
-            return sorted({int(r.version) for r in log.distinct().collect()})
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
+        return sorted(self._entries(spark))
 
     def latest(self, spark: SparkSession, below: int | None = None) -> int | None:
         found = [v for v in self.versions(spark) if below is None or v < below]
@@ -133,19 +148,54 @@ class VersionedTable:
             version = self.latest(spark)
         if version is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        return spark.read.parquet(f"{self.root}/version={int(version)}")
+        return spark.read.parquet(self._entries(spark)[int(version)])
+
+    def _log(self, spark: SparkSession, version: int, path: str) -> None:
+        spark.createDataFrame([(int(version), path)], _LOG_SCHEMA).coalesce(1) \
+            .write.mode("append").json(self.log_path)
+        self._entries(spark)[int(version)] = path
 
     def commit(self, df: DataFrame, version: int) -> bool:
         """Write ``df`` as ``version`` unless that version is already committed."""
         spark = df.sparkSession
-        if version in self.versions(spark):
+        if version in self._entries(spark):
             return False
-        df.write.mode("overwrite").parquet(f"{self.root}/version={int(version)}")
-        spark.createDataFrame([(int(version),)], _LOG_SCHEMA).coalesce(1) \
-            .write.mode("append").json(self.log_path)
+        path = f"{self.root}/version={int(version)}"
+        df.write.mode("overwrite").parquet(path)
+        self._log(spark, version, path)
         return True
 
+    def adopt(self, spark: SparkSession, path: str) -> None:
+        """Use an existing Parquet dataset as version 0 when the table has no version yet."""
+        if not self._entries(spark):
+            self._log(spark, 0, path)
+
     def ensure(self, initial: Callable[[], DataFrame]) -> None:
         """Create the table from ``initial()`` only when it has no version yet."""
-        if not self.exists(initial().sparkSession):
-            self.commit(initial(), 0)
+        df = initial()
+        if not self.exists(df.sparkSession):
+            self.commit(df, 0)
+
+
+class ChangeLogTable:
+    """A keyed table stored as per-batch change slots and merged on read.
+
+    Each micro-batch writes the full new value of every key it changed into
+    its own slot (replayable by batch id); a reader takes, per key, the row
+    of the highest batch. Writes cost what changed, not the table size.
+    """
+
+    def __init__(self, path: str, keys: list[str]):
+        self.slots = BatchTable(path)
+        self.keys = keys
+
+    def write(self, changed: DataFrame, batch_id: int) -> None:
+        self.slots.write(changed, batch_id)
+
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        rows = self.slots.read_with_batch(spark, schema)
+        carried = [f.name for f in schema.fields if f.name not in self.keys]
+        packed = F.struct(F.col("batch_id"), *[F.col(c) for c in carried])
+        merged = rows.groupBy(*self.keys).agg(F.max(packed).alias("_row"))
+        return merged.select(*[F.col(c) if c in self.keys else F.col("_row." + c).alias(c)
+                               for c in [f.name for f in schema.fields]])

@@ -18,7 +18,7 @@ from tickyard.operators.latest import latest_rows
 from tickyard.operators.snapshot import snapshot_documents
 from tickyard.operators.ticks import decode_wide_ticks, required_fields
 from tickyard.schemas import TICK_TABLE_COLUMNS, WIDE_COLUMNS
-from tickyard.sources.store import BatchTable, VersionedTable
+from tickyard.sources.store import BatchTable, ChangeLogTable, VersionedTable
 from tickyard.streaming.consumers import MESSAGE_KEEP, _trigger
 
 
@@ -47,19 +47,26 @@ class KeyedUpsert:
         if base is None:
             merged = rows
         else:
+            # New rows win over current ones per key; the batch is read once.
             current = self.table.read(spark, base)
-            merged = current.join(rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)
+            columns = rows.columns
+            both = current.select(*columns, F.lit(0).alias("_new")).unionByName(
+                rows.select(*columns, F.lit(1).alias("_new")))
+            merged = latest_rows(both, self.keys, [F.col("_new")], columns)
         self.table.commit(merged, version)
 
 
-def start_latest_quotes(source: DataFrame, snapshot: VersionedTable, checkpoint: str,
+def start_latest_quotes(source: DataFrame, snapshot: ChangeLogTable, checkpoint: str,
                         trigger: dict[str, object] | None = None) -> StreamingQuery:
-    """Keep the latest valid quote per exact symbol current from a wide message stream."""
+    """Keep the latest valid quote per exact symbol current from a wide message stream.
+
+    Each trigger writes the symbols whose state changed to the change log.
+    """
     decoded = decode_wide_ticks(source, ["msg_id"])
     valid = required_fields(decoded).where(F.col("price") != F.lit(0.0))
     columns = ["symbol", "msg_id"] + [c for c in WIDE_COLUMNS if c != "symbol"]
     state = _latest_state(valid, ["symbol"], ["timestamp", "msg_id"], columns)
-    writer = state.writeStream.outputMode("update").foreachBatch(KeyedUpsert(snapshot, ["symbol"])) \
+    writer = state.writeStream.outputMode("update").foreachBatch(snapshot.write) \
         .option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
@@ -97,14 +104,14 @@ def _bar_columns(window_start) -> list:
             F.col("_last.price").alias("close"), "ticks"]
 
 
-def start_tick_bars(source: DataFrame, bars: VersionedTable, checkpoint: str, width_ms: int = 300_000,
+def start_tick_bars(source: DataFrame, bars: ChangeLogTable, checkpoint: str, width_ms: int = 300_000,
                     arrival_delay: str = "1 hour", trigger: dict[str, object] | None = None) -> StreamingQuery:
     """Five-minute event-time bars per symbol, updated as late ticks arrive (no tick dropped)."""
     ticks = _valid_finite(source, arrival_delay)
     start_ms = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(width_ms))
     grouped = ticks.groupBy("symbol", F.timestamp_millis(start_ms).alias("_ws")).agg(*_bar_aggregates())
     rows = grouped.select(*_bar_columns(F.col("_ws")))
-    writer = rows.writeStream.outputMode("update").foreachBatch(KeyedUpsert(bars, ["symbol", "window_start"])) \
+    writer = rows.writeStream.outputMode("update").foreachBatch(bars.write) \
         .option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
