@@ -58,7 +58,7 @@ def misra_gries(batches: Iterator[pd.DataFrame], k: int = HEAVY_COUNTERS) -> Ite
 
 def approx_heavy_symbols(messages: DataFrame, share: float = 0.01, k: int = HEAVY_COUNTERS) -> DataFrame:
     """Symbols with at least ``share`` of valid ticks, counted with per-partition summaries."""
-    ticks = valid_ticks_once(messages).select("symbol")
+    ticks = valid_ticks_once(messages, ["msg_id", "symbol"]).select("symbol")
     total = ticks.count()
     summaries = ticks.mapInPandas(lambda it: misra_gries(it, k), _SUMMARY)
     estimates = summaries.groupBy("symbol").agg(F.sum("count").alias("est_ticks"))

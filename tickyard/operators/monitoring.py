@@ -13,11 +13,14 @@ from tickyard.operators.ticks import decode_wide_ticks, required_fields
 LATE_MS = 600_000
 
 
-def valid_ticks_once(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Decoded rows kept by the staging rule, one per landing id (re-landed copies once)."""
-    keep = keep or ["msg_id"]
-    unique = messages.dropDuplicates(["msg_id"])
-    return required_fields(decode_wide_ticks(unique, keep))
+def valid_ticks_once(messages: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
+    """``columns`` of decoded rows kept by the staging rule, one row per landing id.
+
+    Re-landed copies are whole-row repeats, so they are dropped after
+    decoding and projecting: the shuffle on msg_id carries only ``columns``.
+    """
+    decoded = required_fields(decode_wide_ticks(messages, keep or ["msg_id"]))
+    return decoded.select(*columns).dropDuplicates(["msg_id"])
 
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:
@@ -32,7 +35,7 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
 
 def late_arrivals(messages: DataFrame, late_ms: int = LATE_MS) -> DataFrame:
     """Valid ticks stamped more than ``late_ms`` before the newest time already received."""
-    ticks = valid_ticks_once(messages).select("msg_id", "symbol", "timestamp")
+    ticks = valid_ticks_once(messages, ["msg_id", "symbol", "timestamp"])
     seen = with_running_max_before(ticks, "msg_id", "timestamp", "max_seen_ms")
     late = seen.where(F.col("timestamp") < F.col("max_seen_ms") - F.lit(late_ms))
     return late.select("msg_id", "symbol", "timestamp", "max_seen_ms",
@@ -41,7 +44,7 @@ def late_arrivals(messages: DataFrame, late_ms: int = LATE_MS) -> DataFrame:
 
 def hourly_tick_counts(messages: DataFrame, late_ms: int = LATE_MS) -> DataFrame:
     """Per symbol and UTC event hour: valid ticks, and those that arrived over 10 minutes late."""
-    ticks = valid_ticks_once(messages, ["msg_id", "arrived_at"])
+    ticks = valid_ticks_once(messages, ["msg_id", "symbol", "timestamp", "arrived_at"], ["msg_id", "arrived_at"])
     lag_ms = epoch_ms(F.col("arrived_at")) - F.col("timestamp")
     return ticks.groupBy("symbol", utc_hour_start(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("ticks"),
@@ -51,8 +54,8 @@ def hourly_tick_counts(messages: DataFrame, late_ms: int = LATE_MS) -> DataFrame
 
 def price_jump_alerts(messages: DataFrame, threshold: float = 0.10) -> DataFrame:
     """Ticks whose price moved more than ``threshold`` from the symbol's previous tick."""
-    ticks = valid_ticks_once(messages).where(~is_special(F.col("price")) & (F.col("price") > 0)) \
-        .select("msg_id", "symbol", "timestamp", "price")
+    ticks = valid_ticks_once(messages, ["msg_id", "symbol", "timestamp", "price"]) \
+        .where(~is_special(F.col("price")) & (F.col("price") > 0))
     ticks = ticks.withColumn("_bucket", time_bucket(F.col("timestamp"), HOUR_MS))
     stepped = with_previous(ticks, ["symbol"], "_bucket", ["timestamp", "msg_id"], ["price"])
     change = F.col("price") / F.col("prev_price") - F.lit(1.0)
@@ -62,7 +65,7 @@ def price_jump_alerts(messages: DataFrame, threshold: float = 0.10) -> DataFrame
 
 def poll_sessions(messages: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     """Per symbol, sessions of ticks separated by gaps over ``gap_ms``."""
-    ticks = valid_ticks_once(messages).select("msg_id", "symbol", "timestamp")
+    ticks = valid_ticks_once(messages, ["msg_id", "symbol", "timestamp"])
     ticks = ticks.withColumn("_bucket", time_bucket(F.col("timestamp"), HOUR_MS))
     stepped = with_previous(ticks, ["symbol"], "_bucket", ["timestamp", "msg_id"], [])
     starts = F.col("prev_timestamp").isNull() | (F.col("timestamp") - F.col("prev_timestamp") > F.lit(gap_ms))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickyard.functions.json_codec import is_special
+from tickyard.functions.timeparts import utc_day
 from tickyard.operators.latest import latest_rows
 from tickyard.operators.snapshot import snapshot_documents
 from tickyard.operators.ticks import decode_wide_ticks, required_fields
@@ -129,13 +130,22 @@ def start_watermarked_bars(source: DataFrame, path: str, checkpoint: str, width:
     return _trigger(writer, trigger).start(path)
 
 
+DEDUP_COLUMNS = ["msg_id"] + WIDE_COLUMNS
+
+
+def dedup_staging(path: str) -> BatchTable:
+    """Staging slots for first arrivals, partitioned by UTC day of the tick."""
+    return BatchTable(path, partition_by=["day"])
+
+
 class FirstArrivalStager:
     """``foreachBatch`` handler that stages only the first arrival of each (symbol, timestamp).
 
     Within a batch the lowest msg_id of a pair wins; pairs already staged by
     an earlier batch are dropped. Seen pairs are the staged rows themselves,
-    read from slots of earlier batches only, so a replayed batch decides
-    exactly as it did the first time.
+    read from slots of earlier batches only (so a replayed batch decides
+    exactly as it did the first time) and only for the UTC days the batch
+    touches, so the lookup reads a few day partitions, not the history.
     """
 
     def __init__(self, staging: BatchTable):
@@ -143,16 +153,18 @@ class FirstArrivalStager:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        columns = ["msg_id"] + WIDE_COLUMNS
-        firsts = latest_rows(batch, ["symbol", "timestamp"], [-F.col("msg_id")], columns)
-        seen = self.staging.read_with_batch(spark, self_schema(batch, columns)) \
-            .where(F.col("batch_id") < F.lit(int(batch_id))).select("symbol", "timestamp")
-        fresh = firsts.join(seen, ["symbol", "timestamp"], "left_anti").select(*columns)
-        self.staging.write(fresh, batch_id)
-
-
-def self_schema(df: DataFrame, columns: list[str]) -> T.StructType:
-    return T.StructType([df.schema[c] for c in columns])
+        firsts = latest_rows(batch, ["symbol", "timestamp"], [-F.col("msg_id")], DEDUP_COLUMNS) \
+            .withColumn("day", utc_day(F.col("timestamp"))).persist()
+        try:
+            days = [r.day for r in firsts.select("day").distinct().collect()]  # bounded by the calendar
+            schema = T.StructType([batch.schema[c] for c in DEDUP_COLUMNS] + [T.StructField("day", T.DateType())])
+            seen = self.staging.read_with_batch(spark, schema) \
+                .where((F.col("batch_id") < F.lit(int(batch_id))) & F.col("day").isin(days)) \
+                .select("symbol", "timestamp")
+            fresh = firsts.join(seen, ["symbol", "timestamp"], "left_anti")
+            self.staging.write(fresh.select(*DEDUP_COLUMNS, "day"), batch_id)
+        finally:
+            firsts.unpersist()
 
 
 def start_streaming_dedup(source: DataFrame, staging: BatchTable, checkpoint: str,
