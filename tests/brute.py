@@ -45,10 +45,10 @@ def field(obj, key, kind):
     x = obj[key]
     if x is None:
         return None
-    if kind == "string":
+    if kind in ("string", "symbol"):
         if isinstance(x, str):
             return x
-        if isinstance(x, int) and not isinstance(x, bool):
+        if kind == "symbol" and isinstance(x, int) and not isinstance(x, bool):
             return str(x)
         return None
     if kind == "long":
@@ -60,13 +60,14 @@ def field(obj, key, kind):
 
 def decode_wide(value: bytes | None) -> dict:
     obj = parse_object(value.decode("utf-8", errors="replace") if value is not None else None)
-    return {k: field(obj, k, "string" if k in STRINGS else "long" if k in LONGS else "double") for k in WIDE}
+    return {k: field(obj, k, "symbol" if k == "symbol" else "string" if k in STRINGS else "long" if k in LONGS
+                     else "double") for k in WIDE}
 
 
 def decode_slim(value: bytes | None) -> dict:
     obj = parse_object(value.decode("utf-8", errors="replace") if value is not None else None)
     price = field(obj, "price", "double")
-    return {"symbol": field(obj, "symbol", "string"),
+    return {"symbol": field(obj, "symbol", "symbol"),
             "price": float(np.float32(price)) if price is not None else None,
             "volume": field(obj, "volume", "long"), "timestamp": field(obj, "timestamp", "long")}
 

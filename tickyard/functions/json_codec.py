@@ -28,9 +28,29 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON text into a struct; null when the text is not one JSON object."""
-    return F.from_json(text, schema, JSON_READ_OPTIONS)
+MALFORMED = "_malformed"
+
+
+def parse_object(text: Column, schema: T.StructType, flag_malformed: bool = False) -> Column:
+    """Parse JSON text into a struct of ``schema``'s fields.
+
+    Text that is not a JSON object gives null fields. With ``flag_malformed``
+    the struct also carries ``MALFORMED``: the raw text when the parser
+    rejected the record or one of its fields (see ``is_json_object``).
+    """
+    if not flag_malformed:
+        return F.from_json(text, schema, JSON_READ_OPTIONS)
+    flagged = T.StructType(list(schema.fields) + [T.StructField(MALFORMED, T.StringType())])
+    return F.from_json(text, flagged, {**JSON_READ_OPTIONS, "columnNameOfCorruptRecord": MALFORMED})
+
+
+def is_json_object(parsed: Column, text: Column) -> Column:
+    """Whether ``text`` is one JSON object, given its ``parse_object(..., flag_malformed=True)``.
+
+    A record the parser flagged is either not an object or an object with a
+    mistyped field; only those rows are parsed again to tell the two apart.
+    """
+    return parsed.isNotNull() & (parsed[MALFORMED].isNull() | F.json_object_keys(text).isNotNull())
 
 
 def _key_holds_string(text: Column, key: str) -> Column:
@@ -44,6 +64,10 @@ def is_special(x: Column) -> Column:
     return F.isnan(x) | (x == F.lit(_INF)) | (x == F.lit(-_INF))
 
 
+# Text fields that also take a JSON number's text (the symbol); others must be JSON strings.
+NUMBER_TEXT_FIELDS = frozenset({"symbol"})
+
+
 def guard_field(text: Column, name: str, value: Column, dtype: T.DataType) -> Column:
     """Apply the type guards of the message format to one parsed field."""
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
@@ -51,6 +75,8 @@ def guard_field(text: Column, name: str, value: Column, dtype: T.DataType) -> Co
             .otherwise(value)
     if isinstance(dtype, T.StringType):
         suspicious = value.isin("true", "false") | value.startswith("{") | value.startswith("[")
+        if name not in NUMBER_TEXT_FIELDS:
+            suspicious = suspicious | value.rlike("^-?[0-9]")
         return F.when(suspicious & ~_key_holds_string(text, name), F.lit(None).cast(dtype)) \
             .otherwise(value)
     return value
