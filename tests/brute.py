@@ -350,3 +350,24 @@ def export_index(snapshot_rows, existing):
     for s, (_, r) in best.items():
         out[s] = sparse_document(r)
     return out
+
+
+def volume_increments(root):
+    seen, per = set(), defaultdict(list)
+    for r in staged(root):
+        if r["seq"] in seen:
+            continue
+        seen.add(r["seq"])
+        per[(r["symbol"], r["timestamp"] // 86_400_000)].append(r)
+    out = []
+    for (s, day), rs in per.items():
+        rs.sort(key=lambda r: (r["timestamp"], r["seq"]))
+        last = None
+        for r in rs:
+            v = r["volume"]
+            ok = v is not None and not math.isnan(v)
+            inc = v - (last if last is not None else 0.0) if ok else None
+            if ok:
+                last = v
+            out.append((r["seq"], s, r["timestamp"], day, r["price"], v, inc))
+    return out

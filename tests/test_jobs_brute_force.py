@@ -366,3 +366,22 @@ def test_ratio_clusters_cover_every_symbol(spark, root):
     symbols = {r["symbol"] for r in B.staged(root)}
     assert {r.symbol for r in got} == symbols
     assert len(got) == len(symbols)
+
+
+def test_volume_increments_and_vwap(spark, root):
+    import datetime as dt
+    rows = B.volume_increments(root)
+    want = [(seq, s, ts, dt.date(1970, 1, 1) + dt.timedelta(days=day), p, v, inc)
+            for seq, s, ts, day, p, v, inc in rows]
+    cols, got = collect(R.volume_increments(spark, root))
+    assert_same_rows(got, want, cols)
+    agg = defaultdict(lambda: [0.0, 0.0, 0])
+    for seq, s, ts, day, p, v, inc in want:
+        if inc is not None and inc > 0 and p is not None and math.isfinite(p) and p > 0:
+            a = agg[(s, day)]
+            a[0] += inc
+            a[1] += p * inc
+            a[2] += 1
+    want_vwap = [(s, d, a[0], a[1] / a[0], a[2]) for (s, d), a in agg.items()]
+    cols, got = collect(R.vwap_daily(spark, root))
+    assert_same_rows(got, want_vwap, cols)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickyard.operators import approx, asof, bars, clusters, correlation, indicators, monitoring, profiles, \
-    responses, snapshot, ticks, universe
+    responses, snapshot, ticks, universe, volume
 from tickyard.plans import produce, serving, universe_jobs
 from tickyard.session import scratch_path
 from tickyard.sources.jdbc import derby_memory_url, derby_properties
@@ -302,3 +302,13 @@ def pairwise_return_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 def ratio_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters.ratio_clusters(_t(spark, root, "staged_ticks"))
+
+
+def volume_increments(spark: SparkSession, root: str) -> DataFrame:
+    """Shares traded between consecutive volume reports of each symbol and UTC day."""
+    return volume.volume_increments(_t(spark, root, "staged_ticks"))
+
+
+def vwap_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily volume-weighted average price from tick prices and volume increments."""
+    return volume.vwap_daily(_t(spark, root, "staged_ticks"))

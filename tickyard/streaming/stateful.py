@@ -134,8 +134,8 @@ DEDUP_COLUMNS = ["msg_id"] + WIDE_COLUMNS
 
 
 def dedup_staging(path: str) -> BatchTable:
-    """Staging slots for first arrivals, partitioned by UTC day of the tick."""
-    return BatchTable(path, partition_by=["day"])
+    """Staging slots for first arrivals, partitioned by the UTC month of the tick."""
+    return BatchTable(path, partition_by=["month"])
 
 
 class FirstArrivalStager:
@@ -144,8 +144,8 @@ class FirstArrivalStager:
     Within a batch the lowest msg_id of a pair wins; pairs already staged by
     an earlier batch are dropped. Seen pairs are the staged rows themselves,
     read from slots of earlier batches only (so a replayed batch decides
-    exactly as it did the first time) and only for the UTC days the batch
-    touches, so the lookup reads a few day partitions, not the history.
+    exactly as it did the first time) and only for the UTC months the batch
+    touches, so the lookup reads a few month partitions, not the history.
     """
 
     def __init__(self, staging: BatchTable):
@@ -153,16 +153,17 @@ class FirstArrivalStager:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        month = F.trunc(utc_day(F.col("timestamp")), "month")
         firsts = latest_rows(batch, ["symbol", "timestamp"], [-F.col("msg_id")], DEDUP_COLUMNS) \
-            .withColumn("day", utc_day(F.col("timestamp"))).persist()
+            .withColumn("month", month).persist()
         try:
-            days = [r.day for r in firsts.select("day").distinct().collect()]  # bounded by the calendar
-            schema = T.StructType([batch.schema[c] for c in DEDUP_COLUMNS] + [T.StructField("day", T.DateType())])
+            months = [r.month for r in firsts.select("month").distinct().collect()]  # bounded by the calendar
+            schema = T.StructType([batch.schema[c] for c in DEDUP_COLUMNS] + [T.StructField("month", T.DateType())])
             seen = self.staging.read_with_batch(spark, schema) \
-                .where((F.col("batch_id") < F.lit(int(batch_id))) & F.col("day").isin(days)) \
+                .where((F.col("batch_id") < F.lit(int(batch_id))) & F.col("month").isin(months)) \
                 .select("symbol", "timestamp")
             fresh = firsts.join(seen, ["symbol", "timestamp"], "left_anti")
-            self.staging.write(fresh.select(*DEDUP_COLUMNS, "day"), batch_id)
+            self.staging.write(fresh.select(*DEDUP_COLUMNS, "month"), batch_id)
         finally:
             firsts.unpersist()
 
