@@ -10,7 +10,7 @@ the same version with the same content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickyard.functions.json_codec import is_special
@@ -20,7 +20,7 @@ from tickyard.operators.snapshot import snapshot_documents
 from tickyard.operators.ticks import decode_wide_ticks, required_fields
 from tickyard.schemas import TICK_TABLE_COLUMNS, WIDE_COLUMNS
 from tickyard.sources.store import BatchTable, ChangeLogTable, VersionedTable
-from tickyard.streaming.consumers import MESSAGE_KEEP, _trigger
+from tickyard.streaming.consumers import _trigger
 
 
 def _latest_state(stream: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
@@ -175,11 +175,3 @@ def start_streaming_dedup(source: DataFrame, staging: BatchTable, checkpoint: st
     writer = decoded.writeStream.outputMode("append").foreachBatch(FirstArrivalStager(staging)) \
         .option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
-
-
-def read_versioned(spark: SparkSession, table: VersionedTable) -> DataFrame:
-    return table.read(spark)
-
-
-__all__ = ["start_latest_quotes", "start_snapshot_index", "start_tick_bars", "start_watermarked_bars",
-           "start_streaming_dedup", "KeyedUpsert", "FirstArrivalStager", "MESSAGE_KEEP"]
