@@ -329,3 +329,15 @@ def test_versioned_and_change_log_tables(spark):
 def test_text_fields_other_than_symbol_reject_numbers(spark):
     row = decode_one(spark, BASE + ',"name":5,"country":"5","exchange":false}')
     assert row.name is None and row.country == "5" and row.exchange is None
+
+
+def test_running_max_before_with_clustered_ids(spark):
+    random.seed(8)
+    ids = list(range(1000)) + [10 ** 12 + i for i in range(500)] + [2 ** 50 + 7 * i for i in range(300)]
+    rows = [(i, random.randint(0, 10 ** 6)) for i in ids]
+    df = spark.createDataFrame(rows, "id long, ts long").repartition(7)
+    got = {r.id: r.m for r in with_running_max_before(df, "id", "ts", "m", bucket_rows=150).collect()}
+    best = None
+    for i, ts in sorted(rows):
+        assert got[i] == best
+        best = ts if best is None else max(best, ts)

@@ -3,15 +3,16 @@ that stay parallel when one key holds a large share of the rows.
 
 A window partitioned only by symbol sends all of a hot symbol's rows to one
 task. Here every window is partitioned by (key, bucket), where the bucket is
-a coarse slice of the ordering column (an hour of event time, a range of
-landing ids). What crosses a bucket boundary comes from a small table with
-one row per non-empty (key, bucket): the bucket's last row, or its last
-carried value. That table is ordered per key by a second window whose
+a coarse slice of the ordering column (an hour of event time, a quantile
+range of landing ids). What crosses a bucket boundary comes from a small
+table with one row per non-empty (key, bucket): the bucket's last row, or
+its last carried value. That table is ordered per key by a second window whose
 partitions are as long as the number of buckets, not the number of rows.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 HOUR_MS = 3_600_000
@@ -64,22 +65,27 @@ def with_running_max_before(df: DataFrame, order: str, value: str, name: str,
                             bucket_rows: int = 1_000_000) -> DataFrame:
     """Add ``name``: the max of ``value`` over rows with a smaller ``order`` (global order).
 
-    Buckets are equal-width ranges of ``order`` sized from its min, max and
-    row count, aiming at ``bucket_rows`` rows each; the per-bucket maxima
-    form a table with one row per bucket.
+    Rows are cut into ranges of ``order`` at its approximate quantiles, about
+    ``bucket_rows`` rows each however the values are spread; the per-range
+    maxima form a table with one row per range.
     """
-    stats = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
-    lo, hi, n = stats[0], stats[1], stats[2]
-    if n == 0 or lo is None:
+    n = df.count()
+    if n == 0:
         return df.withColumn(name, F.lit(None).cast(df.schema[value].dataType))
     buckets = max(1, -(-int(n) // bucket_rows))
-    width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
-    b = F.floor((F.col(order) - F.lit(int(lo))) / F.lit(width)).cast("long")
-    tagged = df.withColumn("_b", b)
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(df.approxQuantile(order, probs, 1.0 / (4 * buckets)))) if probs else []
+    splits = [float("-inf")] + [float(c) for c in cuts] + [float("inf")]
+    if len(splits) < 3:
+        tagged = df.withColumn("_b", F.lit(0))
+    else:
+        ordered = df.withColumn("_order_d", F.col(order).cast("double"))
+        tagged = Bucketizer(splits=splits, inputCol="_order_d", outputCol="_bf").transform(ordered) \
+            .withColumn("_b", F.col("_bf").cast("int")).drop("_order_d", "_bf")
     within = Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = tagged.withColumn("_max_local", F.max(value).over(within))
     per_bucket = tagged.groupBy("_b").agg(F.max(value).alias("_bmax"))
-    # One row per bucket: a small table, ordered in one window.
+    # One row per range: a small table, ordered in one window.
     before = per_bucket.select(
         "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_max_prev"))
     joined = local.join(F.broadcast(before), "_b", "left")
