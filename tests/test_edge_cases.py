@@ -341,3 +341,21 @@ def test_running_max_before_with_clustered_ids(spark):
     for i, ts in sorted(rows):
         assert got[i] == best
         best = ts if best is None else max(best, ts)
+
+
+def test_export_reads_serving_over_jdbc_with_pushed_filter(spark):
+    from tickyard.plans.serving import export_snapshot
+    from tickyard.sources.jdbc import jdbc_append, jdbc_scan, symbol_rows
+
+    url, props = derby_memory_url(), derby_properties()
+    rows = [tick(1, "A", 100, price=1.0), tick(2, "A", 200, price=2.0), tick(3, None, 300), tick(4, "B", None)]
+    jdbc_append(spark.createDataFrame(rows, TICK_TABLE_SCHEMA), url, "realtime_stocks", props)
+    served = jdbc_scan(spark, url, "realtime_stocks", props)
+    text = symbol_rows(served)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [*IsNotNull(symbol)]" in text
+    initial = scratch_path(spark, "index-initial")
+    spark.createDataFrame([("Z", '{"symbol":"Z"}')], "doc_id string, document string").write.parquet(initial)
+    index = VersionedTable(scratch_path(spark, "index"))
+    docs = {r.doc_id: json.loads(r.document) for r in export_snapshot(served, index, 1, initial).collect()}
+    assert docs["A"]["price"] == 2.0 and docs["B"] == {"symbol": "B", "price": 1.0, "beta": 1.0}
+    assert docs["Z"] == {"symbol": "Z"}

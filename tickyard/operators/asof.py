@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from tickyard.operators.sequence import HOUR_MS, time_bucket, with_carried_last
+from tickyard.session import materialize
 
 
 def slim_asof_enrich(slim: DataFrame, staged: DataFrame) -> DataFrame:
     """Slim ticks (one per msg_id) with name, industry and time of the as-of wide tick."""
-    slim_rows = (slim.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull())
-                 .dropDuplicates(["msg_id"]))
+    slim_rows = materialize(slim.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull())
+                            .select("msg_id", "symbol", "timestamp", "price", "volume")
+                            .dropDuplicates(["msg_id"]))
     left = slim_rows.select("symbol", "timestamp", F.lit(1).alias("_side"), F.lit(None).cast("long").alias("_seq"),
                             "msg_id", "price", "volume",
                             F.lit(None).cast("struct<asof_ms:bigint,name:string,finnhubIndustry:string>")

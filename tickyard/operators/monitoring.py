@@ -9,18 +9,23 @@ from tickyard.functions.timeparts import epoch_ms, utc_hour_start
 from tickyard.operators.sequence import HOUR_MS, time_bucket, with_carried_last, with_previous, \
     with_running_max_before
 from tickyard.operators.ticks import decode_wide_ticks, required_fields
+from tickyard.session import materialize
 
 LATE_MS = 600_000
 
 
-def valid_ticks_once(messages: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
+def valid_ticks_once(messages: DataFrame, columns: list[str], keep: list[str] | None = None,
+                     reused: bool = False) -> DataFrame:
     """``columns`` of decoded rows kept by the staging rule, one row per landing id.
 
     Re-landed copies are whole-row repeats, so they are dropped after
     decoding and projecting: the shuffle on msg_id carries only ``columns``.
+    With ``reused`` the result is materialized, for plans that read it in
+    several branches.
     """
     decoded = required_fields(decode_wide_ticks(messages, keep or ["msg_id"]))
-    return decoded.select(*columns).dropDuplicates(["msg_id"])
+    once = decoded.select(*columns).dropDuplicates(["msg_id"])
+    return materialize(once) if reused else once
 
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:
@@ -35,7 +40,7 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
 
 def late_arrivals(messages: DataFrame, late_ms: int = LATE_MS) -> DataFrame:
     """Valid ticks stamped more than ``late_ms`` before the newest time already received."""
-    ticks = valid_ticks_once(messages, ["msg_id", "symbol", "timestamp"])
+    ticks = valid_ticks_once(messages, ["msg_id", "symbol", "timestamp"], reused=True)
     seen = with_running_max_before(ticks, "msg_id", "timestamp", "max_seen_ms")
     late = seen.where(F.col("timestamp") < F.col("max_seen_ms") - F.lit(late_ms))
     return late.select("msg_id", "symbol", "timestamp", "max_seen_ms",
@@ -54,7 +59,7 @@ def hourly_tick_counts(messages: DataFrame, late_ms: int = LATE_MS) -> DataFrame
 
 def price_jump_alerts(messages: DataFrame, threshold: float = 0.10) -> DataFrame:
     """Ticks whose price moved more than ``threshold`` from the symbol's previous tick."""
-    ticks = valid_ticks_once(messages, ["msg_id", "symbol", "timestamp", "price"]) \
+    ticks = valid_ticks_once(messages, ["msg_id", "symbol", "timestamp", "price"], reused=True) \
         .where(~is_special(F.col("price")) & (F.col("price") > 0))
     ticks = ticks.withColumn("_bucket", time_bucket(F.col("timestamp"), HOUR_MS))
     stepped = with_previous(ticks, ["symbol"], "_bucket", ["timestamp", "msg_id"], ["price"])
@@ -65,7 +70,7 @@ def price_jump_alerts(messages: DataFrame, threshold: float = 0.10) -> DataFrame
 
 def poll_sessions(messages: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     """Per symbol, sessions of ticks separated by gaps over ``gap_ms``."""
-    ticks = valid_ticks_once(messages, ["msg_id", "symbol", "timestamp"])
+    ticks = valid_ticks_once(messages, ["msg_id", "symbol", "timestamp"], reused=True)
     ticks = ticks.withColumn("_bucket", time_bucket(F.col("timestamp"), HOUR_MS))
     stepped = with_previous(ticks, ["symbol"], "_bucket", ["timestamp", "msg_id"], [])
     starts = F.col("prev_timestamp").isNull() | (F.col("timestamp") - F.col("prev_timestamp") > F.lit(gap_ms))
