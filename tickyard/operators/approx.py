@@ -6,7 +6,8 @@
 * heavy symbols: a Misra-Gries summary of ``k`` counters per partition.
   Summaries of all partitions are summed per symbol; the sum undercounts a
   symbol by at most total / (k + 1), so with k = 2,000 every estimate is
-  within 0.05% of the total and the 1% threshold can be applied exactly.
+  within 0.05% of the total: cutting at 1% minus that error lists every
+  symbol with at least 1% and none below 0.95%.
 """
 
 from __future__ import annotations
@@ -62,6 +63,7 @@ def approx_heavy_symbols(messages: DataFrame, share: float = 0.01, k: int = HEAV
     total = ticks.count()
     summaries = ticks.mapInPandas(lambda it: misra_gries(it, k), _SUMMARY)
     estimates = summaries.groupBy("symbol").agg(F.sum("count").alias("est_ticks"))
-    # Estimates undercount by at most total / (k + 1): list at the midpoint of the allowed band.
-    cut = share * total - total / (k + 1) / 2.0
+    # Estimates undercount by at most total / (k + 1) and never overcount, so this cut lists
+    # every symbol at or above ``share`` and none below ``share`` minus that error.
+    cut = share * total - total / (k + 1)
     return estimates.where(F.col("est_ticks") >= F.lit(cut)).select("symbol", F.col("est_ticks").cast("long"))
