@@ -52,27 +52,36 @@ def kafka_sink(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
 
 
 def land_messages(messages: DataFrame, path: str, chunks: int = 1,
-                  order_col: str = "msg_id") -> None:
+                  order_col: str = "msg_id", files_per_chunk: int | None = None) -> None:
     """Append topic messages (``MESSAGE_SCHEMA`` columns) to a landing folder."""
     cols = [f.name for f in MESSAGE_SCHEMA.fields]
     prepared = messages
     for c in cols:
         if c not in prepared.columns:
             prepared = prepared.withColumn(c, F.lit(None).cast(MESSAGE_SCHEMA[c].dataType))
-    land_rows(prepared.select(*cols), path, chunks, order_col)
+    land_rows(prepared.select(*cols), path, chunks, order_col, files_per_chunk)
 
 
-def land_rows(rows: DataFrame, path: str, chunks: int = 1, order_col: str = "msg_id") -> None:
+def land_rows(rows: DataFrame, path: str, chunks: int = 1, order_col: str = "msg_id",
+              files_per_chunk: int | None = None) -> None:
     """Append rows to a landing folder in ``chunks`` arrival-ordered writes.
 
     Each chunk holds a contiguous range of ``order_col`` and is written by its
     own job, so a file stream over the folder sees the chunks in arrival
-    order, one micro-batch per chunk. The ranges come from the data's own
-    quantiles, so chunks are balanced however the ids are spread.
+    order; with ``files_per_chunk`` files per chunk, a stream reading that
+    many files per trigger takes one chunk per micro-batch. The ranges come
+    from the data's own quantiles, so chunks are balanced however the ids
+    are spread.
     """
     prepared = rows
+
+    def write(chunk: DataFrame) -> None:
+        if files_per_chunk:
+            chunk = chunk.repartitionByRange(files_per_chunk, order_col)
+        chunk.write.mode("append").parquet(path)
+
     if chunks <= 1:
-        prepared.write.mode("append").parquet(path)
+        write(prepared)
         return
     probs = [i / chunks for i in range(1, chunks)]
     bounds = sorted(set(prepared.approxQuantile(order_col, probs, 0.001)))
@@ -85,4 +94,4 @@ def land_rows(rows: DataFrame, path: str, chunks: int = 1, order_col: str = "msg
             cond = cond & (F.col(order_col) <= F.lit(hi))
         if lo is None:
             cond = cond | F.col(order_col).isNull()
-        prepared.where(cond).write.mode("append").parquet(path)
+        write(prepared.where(cond))
