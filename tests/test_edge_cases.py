@@ -382,3 +382,14 @@ def test_drill_stops_after_a_write_and_resumes_without_duplicates(spark):
     rows = staging.read_with_batch(spark, TICK_TABLE_SCHEMA).collect()
     assert sorted(r.seq for r in rows) == list(range(40))
     assert len({r.batch_id for r in rows}) == 4
+
+
+def test_sequence_helpers_treat_null_keys_as_one_key(spark):
+    rows = [(None, 0, 1, 10), (None, 4_000_000, 2, None), (None, 8_000_000, 3, 30), ("K", 0, 4, 40),
+            ("K", 9_000_000, 5, None)]
+    df = spark.createDataFrame(rows, "key string, ts long, id long, v long") \
+        .withColumn("b", F.floor(F.col("ts") / 3_600_000))
+    prev = {r.id: r.prev_id for r in with_previous(df, ["key"], "b", ["ts", "id"], []).collect()}
+    assert prev == {1: None, 2: 1, 3: 2, 4: None, 5: 4}
+    carried = {r.id: r.c for r in with_carried_last(df, ["key"], "b", ["ts", "id"], "v", "c").collect()}
+    assert carried == {1: 10, 2: 10, 3: 30, 4: 40, 5: 40}

@@ -22,6 +22,18 @@ def time_bucket(ms: Column, width_ms: int = HOUR_MS) -> Column:
     return F.floor(ms / F.lit(width_ms)).cast("long")
 
 
+def _join_bucket_table(rows: DataFrame, table: DataFrame, keys: list[str], bucket: str) -> DataFrame:
+    # Left join on (keys, bucket) where a null key matches a null key, so rows
+    # with a null key still see their own earlier buckets.
+    cols = [*keys, bucket]
+    renamed = table.select(*[F.col(c).alias("_j_" + c) for c in cols],
+                           *[c for c in table.columns if c not in cols])
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).eqNullSafe(F.col("_j_" + c))
+    return rows.join(renamed, cond, "left").drop(*["_j_" + c for c in cols])
+
+
 def with_previous(df: DataFrame, keys: list[str], bucket: str, order: list[str],
                   carry: list[str], prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c`` for each ``order`` and ``carry`` column: that of the previous row.
@@ -37,7 +49,7 @@ def with_previous(df: DataFrame, keys: list[str], bucket: str, order: list[str],
     tails = df.groupBy(*keys, bucket).agg(F.max(packed).alias("_tail"))
     across = Window.partitionBy(*keys).orderBy(bucket)
     tails = tails.select(*keys, bucket, F.lag("_tail").over(across).alias("_prev_bucket"))
-    joined = local.join(tails, [*keys, bucket], "left")
+    joined = _join_bucket_table(local, tails, keys, bucket)
     prev = F.coalesce(F.col("_prev_local"), F.col("_prev_bucket"))
     out = joined.select("*", *[prev[c].alias(prefix + c) for c in packed_cols])
     return out.drop("_prev_local", "_prev_bucket")
@@ -56,7 +68,7 @@ def with_carried_last(df: DataFrame, keys: list[str], bucket: str, order: list[s
     across = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     filled = tails.select(*keys, bucket,
                           F.last(F.col("_tail._v"), ignorenulls=True).over(across).alias("_carry_prev"))
-    joined = local.join(filled, [*keys, bucket], "left")
+    joined = _join_bucket_table(local, filled, keys, bucket)
     return joined.withColumn(name, F.coalesce(F.col("_carry_local"), F.col("_carry_prev"))) \
         .drop("_carry_local", "_carry_prev")
 
