@@ -2,10 +2,12 @@
 
 Snapshots keep one state row per symbol with no watermark, so a symbol that
 stops ticking keeps its row, and a late tick can never replace a newer one
-because the state holds the maximum of (time, id) per symbol. Each trigger's
-changed rows are merged into a ``VersionedTable`` under version = batch id
-+ 1, built from the newest earlier version, so replaying a batch rewrites
-the same version with the same content.
+because the state holds the maximum of (time, id) per symbol. The search
+index takes each trigger's changed documents into a ``VersionedTable``
+under version = batch id + 1, built from the newest earlier version, so
+replaying a batch rewrites the same version with the same content. Live
+quotes and bars write each trigger's changed keys to a ``ChangeLogTable``
+slot keyed by the batch id, merged on read.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ class KeyedUpsert:
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         version = int(batch_id) + 1
-        if version in self.table.versions(spark):
+        if version in self.table.versions(spark) or changed.isEmpty():
             return
         rows = self.to_rows(changed) if self.to_rows else changed
         base = self.table.latest(spark, below=version)
