@@ -43,7 +43,8 @@ class KeyedUpsert:
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         version = int(batch_id) + 1
-        if version in self.table.versions(spark) or changed.isEmpty():
+        # Update mode without a watermark runs no empty triggers, so every call carries changes.
+        if version in self.table.versions(spark):
             return
         rows = self.to_rows(changed) if self.to_rows else changed
         base = self.table.latest(spark, below=version)
