@@ -385,3 +385,20 @@ def test_volume_increments_and_vwap(spark, root):
     want_vwap = [(s, d, a[0], a[1] / a[0], a[2]) for (s, d), a in agg.items()]
     cols, got = collect(R.vwap_daily(spark, root))
     assert_same_rows(got, want_vwap, cols)
+
+
+def test_arrival_lag_hourly(spark, root):
+    import datetime as dt
+    lags = defaultdict(list)
+    for d in B.valid_once(root):
+        arrived = B.epoch_ms(d["arrived_at"])
+        lags[arrived - arrived % 3_600_000].append(arrived - d["timestamp"])
+    got = R.arrival_lag_hourly(spark, root).collect()
+    assert len(got) == len(lags)
+    for r in got:
+        hour_ms = int((r.hour - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+        xs = sorted(lags[hour_ms])
+        assert r.ticks == len(xs) and r.max_lag_ms == xs[-1]
+        for q, v in [(0.5, r.p50_lag_ms), (0.95, r.p95_lag_ms)]:
+            ranks = [i + 1 for i, x in enumerate(xs) if x == v]
+            assert ranks and min(abs(k - math.ceil(q * len(xs))) for k in ranks) <= max(1, math.ceil(0.01 * len(xs)))

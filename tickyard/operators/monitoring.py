@@ -80,3 +80,18 @@ def poll_sessions(messages: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     return labelled.groupBy("symbol", "session_start").agg(
         F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("ticks"),
     ).select("symbol", "session_start", "session_end", "ticks")
+
+
+def arrival_lag_hourly(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC hour of arrival: valid ticks and their delivery lag (arrival minus poll time), in ms.
+
+    Quantiles are approximate (mergeable summaries); count and maximum are exact.
+    """
+    ticks = valid_ticks_once(messages, ["msg_id", "timestamp", "arrived_at"], ["msg_id", "arrived_at"])
+    arrived = epoch_ms(F.col("arrived_at"))
+    lag = (arrived - F.col("timestamp")).alias("lag_ms")
+    rows = ticks.select(utc_hour_start(arrived).alias("hour"), lag)
+    q = F.percentile_approx("lag_ms", [0.5, 0.95], accuracy)
+    agg = rows.groupBy("hour").agg(F.count(F.lit(1)).alias("ticks"), q.alias("_q"), F.max("lag_ms").alias("max_lag_ms"))
+    return agg.select("hour", "ticks", F.col("_q")[0].alias("p50_lag_ms"), F.col("_q")[1].alias("p95_lag_ms"),
+                      "max_lag_ms")

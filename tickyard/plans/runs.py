@@ -78,6 +78,11 @@ def poll_sessions(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.poll_sessions(_t(spark, root, "tick_messages"))
 
 
+def arrival_lag_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery lag of valid wide ticks (arrival minus poll time) per UTC arrival hour."""
+    return monitoring.arrival_lag_hourly(_t(spark, root, "tick_messages"))
+
+
 def approx_distinct_symbols_daily(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct symbols ticking per UTC day (HyperLogLog)."""
     return approx.approx_distinct_symbols_daily(_t(spark, root, "tick_messages"))
