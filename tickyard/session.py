@@ -24,6 +24,15 @@ DEFAULT_CONF = {
 }
 
 
+# For long-running streams with large state (bars kept for every window, one
+# row per symbol across many symbols), keep state in RocksDB instead of the
+# JVM heap: get_session(extra_conf=LARGE_STATE_CONF).
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def get_session(app: str = "tickyard", master: str | None = None,
                 shuffle_partitions: int | None = None,
                 extra_conf: dict[str, str] | None = None) -> SparkSession:
