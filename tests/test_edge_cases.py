@@ -393,3 +393,19 @@ def test_sequence_helpers_treat_null_keys_as_one_key(spark):
     assert prev == {1: None, 2: 1, 3: 2, 4: None, 5: 4}
     carried = {r.id: r.c for r in with_carried_last(df, ["key"], "b", ["ts", "id"], "v", "c").collect()}
     assert carried == {1: 10, 2: 10, 3: 30, 4: 40, 5: 40}
+
+
+def test_change_set_ignores_number_format_and_key_order(spark):
+    existing = spark.createDataFrame([
+        ("A", '{"price": 29183381.6, "symbol": "A", "timestamp": 1700000000000}'),
+        ("B", '{"symbol": "B", "price": 1.0, "sector": "Tech"}'),
+        ("C", '{"symbol": "C", "price": 2.0}'),
+    ], "doc_id string, document string")
+    new = spark.createDataFrame([
+        ("A", '{"symbol":"A","timestamp":1.7E12,"price":2.91833816E7}'),
+        ("B", '{"symbol":"B","price":1.0}'),
+        ("C", '{"symbol":"C","price":2.5}'),
+        ("D", '{"symbol":"D"}'),
+    ], "doc_id string, document string")
+    got = {r.doc_id: r.change for r in snapshot.index_change_set(existing, new).collect()}
+    assert got == {"A": "unchanged", "B": "changed", "C": "changed", "D": "new"}
