@@ -294,7 +294,8 @@ def test_misra_gries_bound_on_skewed_partitions():
         chunk = symbols[part::4]
         batches = [pd.DataFrame({"symbol": chunk[i:i + 500]}) for i in range(0, len(chunk), 500)]
         for out in misra_gries(iter(batches), k):
-            for s, c in zip(out["symbol"], out["count"]):
+            assert out["symbol"].iloc[-1] is None and out["count"].iloc[-1] == len(chunk)
+            for s, c in zip(out["symbol"][:-1], out["count"][:-1]):
                 estimates[s] = estimates.get(s, 0) + c
     exact = {s: symbols.count(s) for s in set(symbols)}
     for s, c in exact.items():

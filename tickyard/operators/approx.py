@@ -21,6 +21,7 @@ from tickyard.functions.timeparts import utc_day
 from tickyard.operators.bars import counted_price
 from tickyard.operators.monitoring import valid_ticks_once
 from tickyard.operators.ticks import decode_wide_ticks, required_fields
+from tickyard.session import materialize
 
 HEAVY_COUNTERS = 2_000
 
@@ -45,24 +46,32 @@ _SUMMARY = T.StructType([T.StructField("symbol", T.StringType()), T.StructField(
 
 
 def misra_gries(batches: Iterator[pd.DataFrame], k: int = HEAVY_COUNTERS) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition's ``symbol`` column, at most ``k`` counters."""
+    """Misra-Gries summary of one partition's ``symbol`` column, at most ``k`` counters.
+
+    A last row with a null symbol carries the partition's row count, so the
+    total is known without a second pass over the input.
+    """
     counters: dict[str, int] = {}
+    rows = 0
     for pdf in batches:
+        rows += len(pdf)
         for symbol, n in pdf["symbol"].value_counts(dropna=True).items():
             counters[symbol] = counters.get(symbol, 0) + int(n)
         if len(counters) > k:
             cut = sorted(counters.values(), reverse=True)[k]
             counters = {s: c - cut for s, c in counters.items() if c > cut}
-    yield pd.DataFrame({"symbol": list(counters.keys()), "count": list(counters.values())},
+    yield pd.DataFrame({"symbol": list(counters.keys()) + [None], "count": list(counters.values()) + [rows]},
                        columns=["symbol", "count"]).astype({"count": "int64"})
 
 
 def approx_heavy_symbols(messages: DataFrame, share: float = 0.01, k: int = HEAVY_COUNTERS) -> DataFrame:
     """Symbols with at least ``share`` of valid ticks, counted with per-partition summaries."""
     ticks = valid_ticks_once(messages, ["msg_id", "symbol"]).select("symbol")
-    total = ticks.count()
-    summaries = ticks.mapInPandas(lambda it: misra_gries(it, k), _SUMMARY)
-    estimates = summaries.groupBy("symbol").agg(F.sum("count").alias("est_ticks"))
+    # At most k + 1 rows per input partition: small enough to keep and read twice.
+    summaries = materialize(ticks.mapInPandas(lambda it: misra_gries(it, k), _SUMMARY))
+    total = summaries.where(F.col("symbol").isNull()).agg(F.sum("count")).first()[0] or 0
+    estimates = summaries.where(F.col("symbol").isNotNull()).groupBy("symbol") \
+        .agg(F.sum("count").alias("est_ticks"))
     # Estimates undercount by at most total / (k + 1) and never overcount, so this cut lists
     # every symbol at or above ``share`` and none below ``share`` minus that error.
     cut = share * total - total / (k + 1)
