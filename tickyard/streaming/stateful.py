@@ -166,7 +166,8 @@ class FirstArrivalStager:
                 .where((F.col("batch_id") < F.lit(int(batch_id))) & F.col("month").isin(months)) \
                 .select("symbol", "timestamp")
             fresh = firsts.join(seen, ["symbol", "timestamp"], "left_anti")
-            self.staging.write(fresh.select(*DEDUP_COLUMNS, "month"), batch_id)
+            # One writer per month touched, so a batch adds one file per month partition.
+            self.staging.write(fresh.select(*DEDUP_COLUMNS, "month").repartition(F.col("month")), batch_id)
         finally:
             firsts.unpersist()
 
