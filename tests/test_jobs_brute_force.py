@@ -402,3 +402,14 @@ def test_arrival_lag_hourly(spark, root):
         for q, v in [(0.5, r.p50_lag_ms), (0.95, r.p95_lag_ms)]:
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks and min(abs(k - math.ceil(q * len(xs))) for k in ranks) <= max(1, math.ceil(0.01 * len(xs)))
+
+
+def test_watermarked_bars_are_closed_subsets_of_full_bars(spark, root):
+    full = {(r.symbol, r.window_start): r for r in S.tick_bars_5min(spark, root).collect()}
+    emitted = S.watermarked_tick_bars(spark, root).collect()
+    assert emitted
+    for r in emitted:
+        f = full[(r.symbol, r.window_start)]
+        assert (r.window_end - r.window_start).total_seconds() == 300
+        assert 1 <= r.ticks <= f.ticks
+        assert f.low <= r.low <= r.high <= f.high

@@ -125,8 +125,9 @@ def start_watermarked_bars(source: DataFrame, path: str, checkpoint: str, width:
     """Five-minute bars emitted once per closed window; ticks later than the watermark are dropped."""
     decoded = decode_wide_ticks(source, ["msg_id"])
     valid = required_fields(decoded).where(~is_special(F.col("price")))
+    # A re-landed copy repeats its event time, so landing ids are deduplicated within the same watermark.
     timed = valid.withColumn("event_time", F.timestamp_millis(F.col("timestamp"))) \
-        .withWatermark("event_time", lateness)
+        .withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["msg_id"])
     grouped = timed.groupBy("symbol", F.window("event_time", width).alias("w")).agg(*_bar_aggregates())
     rows = grouped.select(*_bar_columns(F.col("w.start")), F.col("w.end").alias("window_end"))
     writer = rows.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
