@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickyard.llm import encoding, language, quality
+from tickyard.llm import encoding, language, near_duplicates, quality
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -41,3 +41,9 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of each document's token ids and of the text that they decode to."""
     documents = _read(spark, folder, "documents").select("doc_id", "text")
     return encoding.encode_texts(documents, digests=True, drop=("text",))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of each document."""
+    documents = _read(spark, folder, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicate_classes(documents, "doc_id").withColumnRenamed("class", "class_id")
