@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickyard.llm import encoding, language, near_duplicates, quality
+from tickyard.llm import decontamination, encoding, language, licenses, near_duplicates, quality
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -47,3 +47,15 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of each document."""
     documents = _read(spark, folder, "documents").select("doc_id", "text")
     return near_duplicates.near_duplicate_classes(documents, "doc_id").withColumnRenamed("class", "class_id")
+
+
+def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that each document holds."""
+    documents = _read(spark, folder, "documents").select("doc_id", "text")
+    return decontamination.find_leaks(documents, _read(spark, folder, "benchmark"), "doc_id")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence of each document, with its source as the directory that it lies in."""
+    documents = _read(spark, folder, "documents").select("doc_id", "text", F.concat_ws("/", "source", "doc_id").alias("path"))
+    return licenses.scan_licenses(documents, "doc_id")
