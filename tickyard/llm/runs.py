@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickyard.llm import decontamination, encoding, language, licenses, near_duplicates, quality
+from tickyard.llm import decontamination, encoding, language, licenses, near_duplicates, quality, secrets
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -59,3 +59,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence of each document, with its source as the directory that it lies in."""
     documents = _read(spark, folder, "documents").select("doc_id", "text", F.concat_ws("/", "source", "doc_id").alias("path"))
     return licenses.scan_licenses(documents, "doc_id")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and digests of the secrets in each document."""
+    documents = _read(spark, folder, "documents").select("doc_id", "text")
+    return secrets.find_secrets(documents, secrets.train_secret_tagger(documents), digests=True, drop=("text",))

@@ -71,6 +71,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def byte_runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of each longest run of marked bytes; no run goes on from one text to the next."""
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    cuts = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(inside))]
+    begins[cuts] = inside[cuts]
+    ends[cuts - 1] = inside[cuts - 1]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
 @dataclass
 class Words:
     """The words of several texts, in order."""
@@ -87,14 +98,7 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
         data, bounds = text_bytes(texts)
-        inside = _IS_WORD[data]
-        begins, ends = inside.copy(), inside.copy()
-        begins[1:] &= ~inside[:-1]
-        ends[:-1] &= ~inside[1:]
-        cuts = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(data))]
-        begins[cuts] = inside[cuts]
-        ends[cuts - 1] = inside[cuts - 1]
-        start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+        start, end = byte_runs(_IS_WORD[data], bounds)
         first = np.searchsorted(start, bounds)
         running = running_hash(_BYTE_CODES[data])
         return cls(data, bounds, start, end, first, np.repeat(np.arange(len(bounds) - 1), np.diff(first)), running,
