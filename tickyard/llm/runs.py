@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickyard.llm import decontamination, encoding, language, licenses, near_duplicates, quality, secrets
+from tickyard.llm import (
+    decontamination,
+    encoding,
+    language,
+    licenses,
+    near_duplicates,
+    personal_data,
+    quality,
+    secrets,
+)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -65,3 +74,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and digests of the secrets in each document."""
     documents = _read(spark, folder, "documents").select("doc_id", "text")
     return secrets.find_secrets(documents, secrets.train_secret_tagger(documents), digests=True, drop=("text",))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and digests of the personal data in each document."""
+    documents = _read(spark, folder, "documents").select("doc_id", "text")
+    model = personal_data.train_personal_data_tagger(documents)
+    return personal_data.find_personal_data(documents, model, digests=True, drop=("text",))
