@@ -13,6 +13,7 @@ from tickyard.llm import (
     near_duplicates,
     personal_data,
     quality,
+    repeated_passages,
     secrets,
 )
 
@@ -81,3 +82,9 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     documents = _read(spark, folder, "documents").select("doc_id", "text")
     model = personal_data.train_personal_data_tagger(documents)
     return personal_data.find_personal_data(documents, model, digests=True, drop=("text",))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage, and the digest of those that stay."""
+    documents = _read(spark, folder, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeats(documents, "doc_id", digests=True)
