@@ -10,6 +10,7 @@ from tickyard.llm import (
     encoding,
     language,
     licenses,
+    likelihood,
     near_duplicates,
     personal_data,
     quality,
@@ -88,3 +89,10 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier passage, and the digest of those that stay."""
     documents = _read(spark, folder, "documents").select("doc_id", "text")
     return repeated_passages.remove_repeats(documents, "doc_id", digests=True)
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-probability of each document; one in ten is held out of training."""
+    documents = _read(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return likelihood.score_texts(documents, "doc_id", held_out)

@@ -96,8 +96,10 @@ class Words:
     hash: np.ndarray  # hash of each word
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Words:
+    def of(cls, texts: pa.Array, fold: np.ndarray | None = None) -> Words:
+        """``fold`` replaces each byte by another one before words are told apart."""
         data, bounds = text_bytes(texts)
+        data = data if fold is None else fold[data]
         start, end = byte_runs(_IS_WORD[data], bounds)
         first = np.searchsorted(start, bounds)
         running = running_hash(_BYTE_CODES[data])
