@@ -28,29 +28,19 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
-MALFORMED = "_malformed"
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON object; false for null.
 
-
-def parse_object(text: Column, schema: T.StructType, flag_malformed: bool = False) -> Column:
-    """Parse JSON text into a struct of ``schema``'s fields.
-
-    Text that is not a JSON object gives null fields. With ``flag_malformed``
-    the struct also carries ``MALFORMED``: the raw text when the parser
-    rejected the record or one of its fields (see ``is_json_object``).
+    Wrapped in brackets, one object is an array of one element, while text
+    after it, a second object or single quotes break the array or add to it.
     """
-    if not flag_malformed:
-        return F.from_json(text, schema, JSON_READ_OPTIONS)
-    flagged = T.StructType(list(schema.fields) + [T.StructField(MALFORMED, T.StringType())])
-    return F.from_json(text, flagged, {**JSON_READ_OPTIONS, "columnNameOfCorruptRecord": MALFORMED})
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()), JSON_READ_OPTIONS)
+    return F.coalesce(F.ltrim(text).startswith("{") & (F.size(elements) == F.lit(1)), F.lit(False))
 
 
-def is_json_object(parsed: Column, text: Column) -> Column:
-    """Whether ``text`` is one JSON object, given its ``parse_object(..., flag_malformed=True)``.
-
-    A record the parser flagged is either not an object or an object with a
-    mistyped field; only those rows are parsed again to tell the two apart.
-    """
-    return parsed.isNotNull() & (parsed[MALFORMED].isNull() | F.json_object_keys(text).isNotNull())
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """Parse JSON text into a struct of ``schema``'s fields; all are null unless it is one JSON object."""
+    return F.from_json(F.when(is_json_object(text), text).otherwise(F.lit("{}")), schema, JSON_READ_OPTIONS)
 
 
 def _key_holds_string(text: Column, key: str) -> Column:
@@ -74,7 +64,8 @@ def guard_field(text: Column, name: str, value: Column, dtype: T.DataType) -> Co
         return F.when(is_special(value) & _key_holds_string(text, name), F.lit(None).cast(dtype)) \
             .otherwise(value)
     if isinstance(dtype, T.StringType):
-        suspicious = value.isin("true", "false") | value.startswith("{") | value.startswith("[")
+        suspicious = (value.isin("true", "false") | value.startswith("{") | value.startswith("[")
+                      | value.rlike('^"?-?(NaN|Infinity)"?$'))
         if name not in NUMBER_TEXT_FIELDS:
             suspicious = suspicious | value.rlike("^-?[0-9]")
         return F.when(suspicious & ~_key_holds_string(text, name), F.lit(None).cast(dtype)) \

@@ -44,8 +44,16 @@ def _pairs_of_blocks(pdf: pd.DataFrame, min_days: int) -> pd.DataFrame:
         vx = sxx - sx * sx / n
         vy = syy - sy * sy / n
         corr = cov / np.sqrt(vx * vy)
-    tol = 1e-12
-    ok = (n >= min_days) & (vx > tol * np.maximum(sxx, 1e-300)) & (vy > tol * np.maximum(syy, 1e-300))
+    # Where a return outside the shared days dominates the sums, little of a variance is left to trust;
+    # such pairs are computed again from their shared days alone.
+    doubtful = (n >= min_days) & ~((vx > 1e-6 * sxx) & (vy > 1e-6 * syy))
+    for i, j in zip(*np.nonzero(doubtful)):
+        both = present[:, a_idx[i]] & present[:, b_idx[j]]
+        u, v = x[both, a_idx[i]], x[both, b_idx[j]]
+        u, v = u - u.mean(), v - v.mean()
+        norm = np.sqrt((u @ u) * (v @ v)) if np.ptp(u) > 0 and np.ptp(v) > 0 else 0.0
+        corr[i, j] = u @ v / norm if norm > 0 else np.nan
+    ok = (n >= min_days) & ~np.isnan(corr)
     sa = symbols[a_idx][:, None]
     sb = symbols[b_idx][None, :]
     sa_b = np.broadcast_to(sa, n.shape)

@@ -37,7 +37,7 @@ def _with_changes(staged: DataFrame) -> DataFrame:
 
 def _rsi_from(gains: Column, losses: Column) -> Column:
     total = gains + losses
-    return F.when(total == F.lit(0.0), F.lit(50.0)).otherwise(F.lit(100.0) * gains / total)
+    return F.when(total == F.lit(0.0), F.lit(50.0)).otherwise(F.lit(100.0) * (gains / total))
 
 
 def rsi_daily(staged: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
@@ -71,7 +71,7 @@ def _wilder_group(pdf: pd.DataFrame, period: int = RSI_PERIOD) -> pd.DataFrame:
                 avg_g = (avg_g * (period - 1) + gain[i - 1]) / period
                 avg_l = (avg_l * (period - 1) + loss[i - 1]) / period
             total = avg_g + avg_l
-            rsi[i] = 50.0 if total == 0 else 100.0 * avg_g / total
+            rsi[i] = 50.0 if total == 0 else 100.0 * (avg_g / total)
     out = pd.DataFrame({"symbol": pdf["symbol"].to_numpy(), "day": pdf["day"].to_numpy(),
                         "close": close, "rsi": rsi})
     out["rsi"] = out["rsi"].astype("float64").where(~np.isnan(rsi), None)

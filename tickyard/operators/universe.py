@@ -39,12 +39,17 @@ def listing_elements(responses: DataFrame) -> DataFrame:
     times ``ORD_STRIDE`` plus the 0-based array position.
     """
     ok = responses.where(F.col("status") == 200)
+    # In brackets again, text after the array would be a second element.
+    around = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(T.StringType()), JSON_READ_OPTIONS)
+    whole = F.when(F.size(around) == F.lit(1), F.col("body"))
     items = ok.select(
         "exch_ord",
-        F.posexplode(F.from_json("body", T.ArrayType(T.StringType()), JSON_READ_OPTIONS)).alias("pos", "item"),
-    )
-    # A JSON object element has text starting with "{"; strings and numbers are skipped.
-    objects = items.where(F.ltrim(F.col("item")).startswith("{"))
+        F.posexplode(F.arrays_zip(
+            F.from_json(whole, T.ArrayType(T.StringType()), JSON_READ_OPTIONS).alias("item"),
+            F.from_json(whole, T.ArrayType(T.VariantType()), JSON_READ_OPTIONS).alias("typed"))).alias("pos", "e"),
+    ).select("exch_ord", "pos", "e.*")
+    # The text of a string may look like an object, its type does not.
+    objects = items.where(F.schema_of_variant("typed").startswith("OBJECT"))
     parsed = objects.select(
         (F.col("exch_ord").cast("long") * F.lit(ORD_STRIDE) + F.col("pos")).alias("ord"),
         F.from_json("item", LISTING_ELEMENT_SCHEMA, JSON_READ_OPTIONS).alias("e"),

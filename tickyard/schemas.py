@@ -92,6 +92,6 @@ METRIC_BODY_SCHEMA = T.StructType([
     T.StructField("metric", T.StructType([T.StructField(k, T.DoubleType()) for k, _ in RATIO_KEYS])),
 ])
 INDICATOR_BODY_SCHEMA = T.StructType([
-    T.StructField("rsi", T.StructType([T.StructField("value", T.ArrayType(T.DoubleType()))])),
+    T.StructField("rsi", T.StructType([T.StructField("value", T.ArrayType(T.StringType()))])),
 ])
 ENDPOINTS = ["quote", "profile", "metric", "indicator"]

@@ -89,14 +89,6 @@ def start_snapshot_index(staged_stream: DataFrame, index: VersionedTable, checkp
     return _trigger(writer, trigger or {"processingTime": "30 seconds"}).start()
 
 
-def _valid_finite(source: DataFrame, arrival_delay: str) -> DataFrame:
-    decoded = decode_wide_ticks(source, ["msg_id", "arrived_at"])
-    valid = required_fields(decoded).where(~is_special(F.col("price")))
-    # A re-landed copy repeats its message whole, arrival time included, so
-    # deduplicating ids within an arrival-time watermark keeps state bounded.
-    return valid.withWatermark("arrived_at", arrival_delay).dropDuplicatesWithinWatermark(["msg_id"])
-
-
 def _bar_aggregates() -> list:
     key = F.struct(F.col("timestamp"), F.col("msg_id"), F.col("price"))
     return [F.min(key).alias("_first"), F.max(key).alias("_last"), F.max("price").alias("high"),
@@ -109,11 +101,16 @@ def _bar_columns(window_start) -> list:
 
 
 def start_tick_bars(source: DataFrame, bars: ChangeLogTable, checkpoint: str, width_ms: int = 300_000,
-                    arrival_delay: str = "1 hour", trigger: dict[str, object] | None = None) -> StreamingQuery:
-    """Five-minute event-time bars per symbol, updated as late ticks arrive (no tick dropped)."""
-    ticks = _valid_finite(source, arrival_delay)
+                    trigger: dict[str, object] | None = None) -> StreamingQuery:
+    """Five-minute event-time bars per symbol, updated as late ticks arrive (no tick dropped).
+
+    There is no watermark, so a tick counts however late it lands. A re-landed
+    copy repeats its id: each bar keeps its ids, and prices do not change with repeats.
+    """
+    ticks = required_fields(decode_wide_ticks(source, ["msg_id"])).where(~is_special(F.col("price")))
     start_ms = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(width_ms))
-    grouped = ticks.groupBy("symbol", F.timestamp_millis(start_ms).alias("_ws")).agg(*_bar_aggregates())
+    grouped = ticks.groupBy("symbol", F.timestamp_millis(start_ms).alias("_ws")).agg(
+        *_bar_aggregates()[:-1], F.size(F.collect_set("msg_id")).cast("long").alias("ticks"))
     rows = grouped.select(*_bar_columns(F.col("_ws")))
     writer = rows.writeStream.outputMode("update").foreachBatch(bars.write) \
         .option("checkpointLocation", checkpoint)
