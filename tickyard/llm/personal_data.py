@@ -62,8 +62,8 @@ def _emails(text: str) -> list[Span]:
 def pattern_spans(text: str) -> list[Span]:
     """Spans that the fixed patterns mark, without those that fail their check."""
     found = _emails(text)
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255
-                                                               for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255
+                                                               for p in (q.lstrip("0") for q in m[0].split(".")))]
     for m in CARD.finditer(text):
         digits = re.sub("[^0-9]", "", m[0]) if m.end() - m.start() < 40 else ""
         if 12 <= len(digits) <= 19 and passes_luhn(digits):

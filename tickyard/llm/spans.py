@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from hashlib import sha256
+from itertools import accumulate
 
 import pyarrow as pa
 
@@ -33,4 +35,6 @@ def span_column(found: list[tuple[list[Span], list[Span]]]) -> pa.Array:
 
 def add_apart(own: list[Span], more: list[Span], kinds: tuple[str, ...]) -> list[Span]:
     """``own`` with those of ``more`` that overlap none of them."""
-    return in_order(own + [m for m in more if all(m[2] <= a or m[1] >= b for _, a, b in own)], kinds)
+    starts = [a for _, a, _ in own]  # ``own`` is in order, so the furthest end so far decides
+    ends = list(accumulate((b for _, _, b in own), max, initial=0))
+    return in_order(own + [m for m in more if ends[bisect_left(starts, m[2])] <= m[1]], kinds)
