@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.llm.chains import best_tags, gold_moves, marginals
+from tickyard.llm.samples import sample_values
 from tickyard.llm.spans import SPAN_FIELD, Span, add_apart, digest_columns, in_order, span_column
 from tickyard.llm.words import add_columns, text_bytes
 
@@ -181,7 +182,7 @@ def train_personal_data_tagger(df: DataFrame, text: str = "text", texts: int = T
     A hash decides which texts; at most TRAINING_WINDOWS windows are used, spread evenly. None without such texts.
     """
     able = df.select(F.col(text).alias("text")).where("text rlike '[0-9@]' and length(text) <= 20000")
-    chosen = [r.text for r in able.orderBy(F.xxhash64("text"), "text").limit(texts).collect()]
+    chosen = sample_values(able.withColumn("able", F.lit(True)), "text", "able", texts).get(True, [])
     windows, tags = [], []
     for whole in chosen:
         start, letters = _windows(whole)

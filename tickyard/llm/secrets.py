@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.llm.chains import best_tags, gold_moves, marginals
+from tickyard.llm.samples import sample_values
 from tickyard.llm.spans import SPAN_FIELD, Span, add_apart, digest_columns, in_order, span_column
 from tickyard.llm.words import CHUNK_BYTES, add_columns, byte_runs, running_hash, slice_hash, text_bytes
 
@@ -150,9 +151,8 @@ def train_secret_tagger(df: DataFrame, text: str = "text", lines: int = TRAINING
     """
     marks = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?[a-z0-9+/_.=-]{12}|(?-i)AKIA[A-Z0-9]{14}|[0-9a-f]{16}"""
     every = df.select(F.explode(F.split(text, "\n")).alias("line")).where(F.length("line").between(1, LONGEST_LINE))
-    every = every.withColumn("marked", F.col("line").rlike(marks))
-    chosen = [r.line for marked in ("marked", "not marked and xxhash64(line) % 50 = 0")
-              for r in every.where(marked).orderBy(F.xxhash64("line"), "line").limit(lines).collect()]
+    sampled = sample_values(every.withColumn("marked", F.col("line").rlike(marks)), "line", "marked", lines)
+    chosen = sampled.get(True, []) + sampled.get(False, [])
     weights, moves = np.zeros((N_FEATURES, 3), np.float32), np.zeros((3, 3))
     moves[0, 2] = -1e4  # a secret has a begin
     if not chosen:
