@@ -362,12 +362,11 @@ def volume_increments(root):
     out = []
     for (s, day), rs in per.items():
         rs.sort(key=lambda r: (r["timestamp"], r["seq"]))
-        last = None
+        most = 0.0
         for r in rs:
             v = r["volume"]
-            ok = v is not None and not math.isnan(v)
-            inc = v - (last if last is not None else 0.0) if ok else None
-            if ok:
-                last = v
+            inc = max(v - most, 0.0) if v is not None and math.isfinite(v) else None
+            if inc:
+                most = v
             out.append((r["seq"], s, r["timestamp"], day, r["price"], v, inc))
     return out

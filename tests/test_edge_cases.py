@@ -276,7 +276,7 @@ def test_previous_and_carried_helpers_match_brute_force(spark):
 
 def test_running_max_before_matches_brute_force(spark):
     rows, df = _skewed(spark)
-    got = {r.id: r.m for r in with_running_max_before(df, "id", "ts", "m", bucket_rows=100).collect()}
+    got = {r.id: r.m for r in with_running_max_before(df, "id", "ts", "m", ranges=5).collect()}
     best = None
     for r in sorted(rows, key=lambda r: r[2]):
         assert got[r[2]] == best
@@ -337,7 +337,7 @@ def test_running_max_before_with_clustered_ids(spark):
     ids = list(range(1000)) + [10 ** 12 + i for i in range(500)] + [2 ** 50 + 7 * i for i in range(300)]
     rows = [(i, random.randint(0, 10 ** 6)) for i in ids]
     df = spark.createDataFrame(rows, "id long, ts long").repartition(7)
-    got = {r.id: r.m for r in with_running_max_before(df, "id", "ts", "m", bucket_rows=150).collect()}
+    got = {r.id: r.m for r in with_running_max_before(df, "id", "ts", "m", ranges=5).collect()}
     best = None
     for i, ts in sorted(rows):
         assert got[i] == best

@@ -3,8 +3,8 @@ that stay parallel when one key holds a large share of the rows.
 
 A window partitioned only by symbol sends all of a hot symbol's rows to one
 task. Here every window is partitioned by (key, bucket), where the bucket is
-a coarse slice of the ordering column (an hour of event time, a quantile
-range of landing ids). What crosses a bucket boundary comes from a small
+a coarse slice of the ordering column (an hour of event time, a range of
+landing ids). What crosses a bucket boundary comes from a small
 table with one row per non-empty (key, bucket): the bucket's last row, or
 its last carried value. That table is ordered per key by a second window whose
 partitions are as long as the number of buckets, not the number of rows.
@@ -12,8 +12,9 @@ partitions are as long as the number of buckets, not the number of rows.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, WindowSpec, functions as F
+
+from tickyard.session import materialize
 
 HOUR_MS = 3_600_000
 
@@ -22,16 +23,15 @@ def time_bucket(ms: Column, width_ms: int = HOUR_MS) -> Column:
     return F.floor(ms / F.lit(width_ms)).cast("long")
 
 
-def _join_bucket_table(rows: DataFrame, table: DataFrame, keys: list[str], bucket: str) -> DataFrame:
-    # Left join on (keys, bucket) where a null key matches a null key, so rows
-    # with a null key still see their own earlier buckets.
-    cols = [*keys, bucket]
-    renamed = table.select(*[F.col(c).alias("_j_" + c) for c in cols],
-                           *[c for c in table.columns if c not in cols])
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).eqNullSafe(F.col("_j_" + c))
-    return rows.join(renamed, cond, "left").drop(*["_j_" + c for c in cols])
+def _placed(df: DataFrame, keys: list[str], bucket: str) -> DataFrame:
+    # One struct of keys and bucket serves the windows, the bucket table and the
+    # join, so rows are shuffled once. Structs are equal where both hold nulls,
+    # so rows with a null key see their own earlier buckets.
+    return df.withColumn("_at", F.struct(*keys, bucket))
+
+
+def _across(keys: list[str], bucket: str) -> WindowSpec:
+    return Window.partitionBy(*[F.col("_at")[k] for k in keys]).orderBy(F.col("_at")[bucket])
 
 
 def with_previous(df: DataFrame, keys: list[str], bucket: str, order: list[str],
@@ -44,62 +44,56 @@ def with_previous(df: DataFrame, keys: list[str], bucket: str, order: list[str],
     """
     packed_cols = order + [c for c in carry if c not in order]
     packed = F.struct(*[F.col(c) for c in packed_cols])
-    within = Window.partitionBy(*keys, bucket).orderBy(*order)
-    local = df.withColumn("_prev_local", F.lag(packed).over(within))
-    tails = df.groupBy(*keys, bucket).agg(F.max(packed).alias("_tail"))
-    across = Window.partitionBy(*keys).orderBy(bucket)
-    tails = tails.select(*keys, bucket, F.lag("_tail").over(across).alias("_prev_bucket"))
-    joined = _join_bucket_table(local, tails, keys, bucket)
+    placed = _placed(df, keys, bucket)
+    local = placed.withColumn("_prev_local", F.lag(packed).over(Window.partitionBy("_at").orderBy(*order)))
+    tails = placed.groupBy("_at").agg(F.max(packed).alias("_tail"))
+    tails = tails.select("_at", F.lag("_tail").over(_across(keys, bucket)).alias("_prev_bucket"))
     prev = F.coalesce(F.col("_prev_local"), F.col("_prev_bucket"))
-    out = joined.select("*", *[prev[c].alias(prefix + c) for c in packed_cols])
-    return out.drop("_prev_local", "_prev_bucket")
+    return local.join(tails, "_at", "left").select(*df.columns, *[prev[c].alias(prefix + c) for c in packed_cols])
 
 
 def with_carried_last(df: DataFrame, keys: list[str], bucket: str, order: list[str],
                       value: str, name: str) -> DataFrame:
     """Add ``name``: the last non-null ``value`` at or before each row, per ``keys`` in ``order``."""
-    within = Window.partitionBy(*keys, bucket).orderBy(*order) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = df.withColumn("_carry_local", F.last(F.col(value), ignorenulls=True).over(within))
+    placed = _placed(df, keys, bucket)
+    within = Window.partitionBy("_at").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = placed.withColumn("_carry_local", F.last(F.col(value), ignorenulls=True).over(within))
     # Per non-empty bucket, its last non-null value (null when it has none).
     packed = F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))
-    last_in_bucket = F.max(F.when(F.col(value).isNotNull(), packed))
-    tails = df.groupBy(*keys, bucket).agg(last_in_bucket.alias("_tail"))
-    across = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    filled = tails.select(*keys, bucket,
-                          F.last(F.col("_tail._v"), ignorenulls=True).over(across).alias("_carry_prev"))
-    joined = _join_bucket_table(local, filled, keys, bucket)
-    return joined.withColumn(name, F.coalesce(F.col("_carry_local"), F.col("_carry_prev"))) \
-        .drop("_carry_local", "_carry_prev")
+    tails = placed.groupBy("_at").agg(F.max(F.when(F.col(value).isNotNull(), packed)).alias("_tail"))
+    before = _across(keys, bucket).rowsBetween(Window.unboundedPreceding, -1)
+    filled = tails.select("_at", F.last(F.col("_tail._v"), ignorenulls=True).over(before).alias("_carry_prev"))
+    return local.join(filled, "_at", "left").withColumn(name, F.coalesce("_carry_local", "_carry_prev")) \
+        .drop("_at", "_carry_local", "_carry_prev")
+
+
+def with_max_before(df: DataFrame, keys: list[str], bucket: str, order: list[str],
+                    value: str, name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` on rows before each row, per ``keys`` in ``order``; null if none."""
+    placed = _placed(df, keys, bucket)
+    within = Window.partitionBy("_at").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = placed.withColumn("_max_local", F.max(value).over(within))
+    tops = placed.groupBy("_at").agg(F.max(value).alias("_top"))
+    before = _across(keys, bucket).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = tops.select("_at", F.max("_top").over(before).alias("_max_prev"))
+    return local.join(earlier, "_at", "left").withColumn(name, F.greatest("_max_local", "_max_prev")) \
+        .drop("_at", "_max_local", "_max_prev")
 
 
 def with_running_max_before(df: DataFrame, order: str, value: str, name: str,
-                            bucket_rows: int = 1_000_000) -> DataFrame:
+                            ranges: int | None = None) -> DataFrame:
     """Add ``name``: the max of ``value`` over rows with a smaller ``order`` (global order).
 
-    Rows are cut into ranges of ``order`` at its approximate quantiles, about
-    ``bucket_rows`` rows each however the values are spread; the per-range
-    maxima form a table with one row per range.
+    Spark cuts the rows into ranges of ``order``, as many as the session's
+    shuffle partitions unless ``ranges`` says otherwise; the per-range maxima
+    form a table with one row per range.
     """
-    n = df.count()
-    if n == 0:
-        return df.withColumn(name, F.lit(None).cast(df.schema[value].dataType))
-    buckets = max(1, -(-int(n) // bucket_rows))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(df.approxQuantile(order, probs, 1.0 / (4 * buckets)))) if probs else []
-    splits = [float("-inf")] + [float(c) for c in cuts] + [float("inf")]
-    if len(splits) < 3:
-        tagged = df.withColumn("_b", F.lit(0))
-    else:
-        ordered = df.withColumn("_order_d", F.col(order).cast("double"))
-        tagged = Bucketizer(splits=splits, inputCol="_order_d", outputCol="_bf").transform(ordered) \
-            .withColumn("_b", F.col("_bf").cast("int")).drop("_order_d", "_bf")
+    cut = df.repartitionByRange(ranges, order) if ranges else df.repartitionByRange(order)
+    # Written once, so that every reader sees the same ranges.
+    tagged = materialize(cut.withColumn("_b", F.spark_partition_id()))
     within = Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = tagged.withColumn("_max_local", F.max(value).over(within))
-    per_bucket = tagged.groupBy("_b").agg(F.max(value).alias("_bmax"))
-    # One row per range: a small table, ordered in one window.
-    before = per_bucket.select(
+    before = tagged.groupBy("_b").agg(F.max(value).alias("_bmax")).select(
         "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_max_prev"))
-    joined = local.join(F.broadcast(before), "_b", "left")
-    return joined.withColumn(name, F.greatest(F.col("_max_local"), F.col("_max_prev"))) \
+    return local.join(F.broadcast(before), "_b", "left").withColumn(name, F.greatest("_max_local", "_max_prev")) \
         .drop("_b", "_max_local", "_max_prev")

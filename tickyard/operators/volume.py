@@ -1,10 +1,11 @@
 """Traded volume between ticks and the daily volume-weighted price.
 
 The feed's ``volume`` is cumulative: shares traded so far that UTC day. The
-shares traded between two ticks are the difference of consecutive reported
-values within the same symbol and day; the first report of a day counts
-from zero. Orders and carries run in (symbol, day, hour) buckets, so a hot
-symbol's day is still split across tasks.
+shares traded between two ticks are what a report adds to the largest one
+before it within the same symbol and day, so a report that falls back and
+recovers counts no share twice; the first report of a day counts from zero.
+Infinite and missing volumes report nothing. The running maximum is taken in
+(symbol, day, hour) buckets, so a hot symbol's day is still split across tasks.
 """
 
 from __future__ import annotations
@@ -13,21 +14,20 @@ from pyspark.sql import DataFrame, functions as F
 
 from tickyard.functions.timeparts import utc_day
 from tickyard.operators.bars import counted_price
-from tickyard.operators.sequence import HOUR_MS, time_bucket, with_carried_last, with_previous
+from tickyard.operators.sequence import HOUR_MS, time_bucket, with_max_before
 
 
 def volume_increments(staged: DataFrame) -> DataFrame:
     """Per staged tick (one per seq): its cumulative volume and the shares traded since the previous report."""
     ticks = staged.select("seq", "symbol", "timestamp", "price", "volume").dropDuplicates(["seq"])
-    reported = F.when(F.col("volume").isNotNull() & ~F.isnan(F.col("volume")), F.col("volume"))
+    volume = F.col("volume")
     ticks = ticks.withColumn("day", utc_day(F.col("timestamp"))) \
-        .withColumn("_reported", reported) \
+        .withColumn("_reported", F.when(~F.isnan(volume) & (F.abs(volume) < float("inf")), volume)) \
         .withColumn("_bucket", time_bucket(F.col("timestamp"), HOUR_MS))
-    keys, order = ["symbol", "day"], ["timestamp", "seq"]
-    carried = with_carried_last(ticks, keys, "_bucket", order, "_reported", "_so_far")
-    stepped = with_previous(carried, keys, "_bucket", order, ["_so_far"])
-    increment = F.when(F.col("_reported").isNotNull(),
-                       F.col("_reported") - F.coalesce(F.col("prev__so_far"), F.lit(0.0)))
+    stepped = with_max_before(ticks, ["symbol", "day"], "_bucket", ["timestamp", "seq"], "_reported", "_so_far")
+    # greatest() passes over nulls, so a day starts from zero.
+    added = F.greatest(F.col("_reported") - F.greatest(F.col("_so_far"), F.lit(0.0)), F.lit(0.0))
+    increment = F.when(F.col("_reported").isNotNull(), added)
     return stepped.select("seq", "symbol", "timestamp", "day", "price", "volume", increment.alias("increment"))
 
 

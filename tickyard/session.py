@@ -8,6 +8,9 @@ same code runs unchanged on a laptop and on a cluster.
 
 from __future__ import annotations
 
+import atexit
+import re
+import shutil
 import tempfile
 import uuid
 
@@ -57,7 +60,12 @@ def get_session(app: str = "tickyard", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, registering a local one if unset."""
+    """The session's shared checkpoint folder.
+
+    If ``spark.checkpoint.dir`` is unset, a local session gets a temporary
+    folder, removed when Python ends; on a cluster that is an error, as
+    executors would not see each other's files.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -65,8 +73,12 @@ def shared_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif re.fullmatch(r"local(\[.*\])?", sc.master):
+        made = tempfile.mkdtemp(prefix="tickyard-")
+        atexit.register(shutil.rmtree, made, ignore_errors=True)
+        sc.setCheckpointDir(made)
     else:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickyard-"))
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return sc.getCheckpointDir().rstrip("/")
 
 
