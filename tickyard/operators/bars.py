@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tickyard.functions.json_codec import is_special
 from tickyard.functions.timeparts import utc_day
+from tickyard.operators.latest import latest_rows
 
 
 def counted_price() -> Column:
@@ -25,6 +26,12 @@ def _finite_volume() -> Column:
     return F.when(v.isNotNull() & ~F.isnan(v), v)
 
 
+def closing_ticks(staged: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns of each symbol's last counted tick of a UTC day, beside ``symbol`` and ``day``."""
+    ticks = staged.where(counted_price()).withColumn("day", utc_day(F.col("timestamp")))
+    return latest_rows(ticks, ["symbol", "day"], [F.col("timestamp"), F.col("seq")], ["symbol", "day", *columns])
+
+
 def daily_bars_with_close_rsi(staged: DataFrame) -> DataFrame:
     """Daily bars plus ``close_rsi``: the feed RSI of the day's closing tick."""
     ticks = staged.where(counted_price()).withColumn("day", utc_day(F.col("timestamp")))

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from tickyard.functions.json_codec import is_special
-from tickyard.operators.bars import by_day, daily_bars, daily_bars_with_close_rsi, daily_closes, daily_returns
+from tickyard.operators.bars import by_day, closing_ticks, daily_bars, daily_bars_with_close_rsi, daily_closes, daily_returns
 from tickyard.operators.latest import latest_rows
 
 RSI_PERIOD = 14
@@ -247,3 +247,37 @@ def signal_bands(ticks: DataFrame, near: float = 0.05) -> DataFrame:
 
 def finite(c: str) -> Column:
     return F.col(c).isNotNull() & ~is_special(F.col(c))
+
+
+def rsi_trades(staged: DataFrame, oversold: float = 30.0, overbought: float = 70.0) -> DataFrame:
+    """One row per purchase when each symbol is bought oversold and sold overbought, at the day's close.
+
+    Only days that change the position count: a purchase follows no signal or a sale, a sale follows a purchase.
+    An RSI within 1e-9 of a limit is on it. A symbol still held has no sale.
+    """
+    signal = F.when(F.col("rsi") < oversold - 1e-9, "buy").when(F.col("rsi") > overbought + 1e-9, "sell")
+    signals = rsi_daily(staged).withColumn("signal", signal).where("signal is not null")
+    before = F.coalesce(F.lag("signal").over(by_day()), F.lit("sell"))
+    orders = signals.withColumn("before", before).where("signal != before")
+    sales = orders.withColumns({"sell_day": F.lead("day").over(by_day()), "sell_price": F.lead("close").over(by_day())})
+    return sales.where("signal = 'buy'").select(
+        "symbol", F.col("day").alias("buy_day"), F.col("close").alias("buy_price"), "sell_day", "sell_price",
+        (F.col("sell_price") / F.col("close") - 1.0).alias("ret"))
+
+
+def industry_index(staged: DataFrame) -> DataFrame:
+    """Daily return and level of each industry, its symbols weighted by market capitalisation.
+
+    Industry and weight come from the closing tick of the day that a return starts from, so nothing learned
+    later enters. Symbols without an industry or a finite weight above zero are left out.
+    """
+    ticks = closing_ticks(staged, ["price", "finnhubIndustry", "marketCapitalization"])
+    industry, weight, close = (F.lag(c).over(by_day()) for c in ("finnhubIndustry", "marketCapitalization", "price"))
+    returns = ticks.select("day", industry.alias("finnhubIndustry"), weight.alias("weight"),
+                           (F.col("price") / close - 1.0).alias("ret"))
+    weighted = returns.where(F.col("finnhubIndustry").isNotNull() & (F.col("weight") > 0) & ~is_special(F.col("weight")))
+    days = weighted.groupBy("finnhubIndustry", "day").agg(
+        F.count("*").alias("symbols"), F.sum("weight").alias("market_cap"),
+        (F.sum(F.col("weight") * F.col("ret")) / F.sum("weight")).alias("ret"))
+    so_far = Window.partitionBy("finnhubIndustry").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("level", 100.0 * F.product(1.0 + F.col("ret")).over(so_far))

@@ -8,7 +8,8 @@ from tickyard.functions.json_codec import is_special
 from tickyard.functions.timeparts import epoch_ms, utc_hour_start
 from tickyard.operators.sequence import HOUR_MS, time_bucket, with_carried_last, with_previous, \
     with_running_max_before
-from tickyard.operators.ticks import decode_wide_ticks, required_fields
+from tickyard.operators.ticks import decode_slim_ticks, decode_wide_ticks, required_fields
+from tickyard.schemas import SLIM_SCHEMA
 from tickyard.session import materialize
 
 LATE_MS = 600_000
@@ -95,3 +96,15 @@ def arrival_lag_hourly(messages: DataFrame, accuracy: int = 10_000) -> DataFrame
     agg = rows.groupBy("hour").agg(F.count(F.lit(1)).alias("ticks"), q.alias("_q"), F.max("lag_ms").alias("max_lag_ms"))
     return agg.select("hour", "ticks", F.col("_q")[0].alias("p50_lag_ms"), F.col("_q")[1].alias("p95_lag_ms"),
                       "max_lag_ms")
+
+
+def repeated_slim_documents(messages: DataFrame) -> DataFrame:
+    """Documents that an index without ids holds more than once after taking every slim message.
+
+    ``copies`` counts the documents and ``messages`` the distinct landing ids behind them; counting per id first
+    keeps the many equal documents of junk messages out of a single task.
+    """
+    fields = SLIM_SCHEMA.fieldNames()
+    landed = decode_slim_ticks(messages).groupBy(*fields, "msg_id").agg(F.count("*").alias("landed"))
+    held = landed.groupBy(*fields).agg(F.sum("landed").alias("copies"), F.count("*").alias("messages"))
+    return held.where("copies > 1")

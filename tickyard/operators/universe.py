@@ -172,3 +172,21 @@ def stale_symbols(universe: DataFrame, serving: DataFrame, max_age_ms: int = 86_
     age = ref - F.col("last_ms")
     return rows.where(F.col("last_ms").isNull() | (age > F.lit(max_age_ms))) \
         .select("symbol", "last_ms", age.alias("age_ms"))
+
+
+def universe_turnover(volumes: DataFrame, from_date: str, to_date: str, n: int = 1000) -> DataFrame:
+    """Symbols that are among the ``n`` most traded on only one of two dates, with their ranks on both.
+
+    A date stands for the newest month reported by then; a symbol's shares are summed over all venues.
+    """
+    month = F.col("month_end")
+    latest = volumes.agg(*(F.max(F.when(month <= F.lit(d).cast("date"), month)) for d in (from_date, to_date))).first()
+    ranks = []
+    for name, day in zip(("from_rank", "to_rank"), latest, strict=True):
+        lines = volumes.where((month == F.lit(day).cast("date")) & F.col("symbol").isNotNull() & F.col("shares").isNotNull())
+        traded = lines.groupBy("symbol").agg(F.sum("shares").alias("traded"))
+        ranks.append(with_global_position(traded, [F.desc("traded"), F.asc("symbol")])
+                     .select("symbol", F.col("position").cast("long").alias(name)))
+    before, after = (F.coalesce(F.col(name) <= n, F.lit(False)) for name in ("from_rank", "to_rank"))
+    both = ranks[0].join(ranks[1], "symbol", "full").where(before != after)
+    return both.select("symbol", F.when(after, "entered").otherwise("left").alias("change"), "from_rank", "to_rank")

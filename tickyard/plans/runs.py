@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickyard.operators import approx, asof, bars, clusters, correlation, indicators, monitoring, profiles, \
     responses, snapshot, ticks, universe, volume
-from tickyard.plans import produce, serving, universe_jobs
+from tickyard.plans import produce, reporting, serving, universe_jobs
 from tickyard.session import scratch_path
 from tickyard.sources.jdbc import derby_memory_url, derby_properties
 from tickyard.sources.store import VersionedTable
@@ -368,3 +368,31 @@ def volume_increments(spark: SparkSession, root: str) -> DataFrame:
 def vwap_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily volume-weighted average price from tick prices and volume increments."""
     return volume.vwap_daily(_t(spark, root, "staged_ticks"))
+
+
+def rsi_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Trades that follow the RSI: each symbol bought when oversold and sold when overbought."""
+    return indicators.rsi_trades(_t(spark, root, "staged_ticks"))
+
+
+def industry_index_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily price index per industry, weighted by market capitalisation."""
+    return indicators.industry_index(_t(spark, root, "staged_ticks"))
+
+
+# --- reporting ---------------------------------------------------------------------------
+
+def universe_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Symbols that entered or left the 1,000 most traded in the second half of 2025."""
+    return universe.universe_turnover(_t(spark, root, "exchange_volumes"), "2025-06-30", "2025-12-31")
+
+
+def index_stream_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that the slim index sink, which writes without ids, holds more than once."""
+    return monitoring.repeated_slim_documents(_t(spark, root, "slim_messages"))
+
+
+def build_reporting_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Daily price facts of the serving table, each with the company profile valid then."""
+    return reporting.build_reporting_mart(_t(spark, root, "serving_ticks"), scratch_path(spark, "companies"),
+                                          scratch_path(spark, "daily-facts"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = [
     "listing_responses", "symbol_universe", "api_responses", "tick_messages",
     "slim_messages", "staged_ticks", "serving_ticks", "index_documents",
+    "exchange_volumes",
 ]
 
 
