@@ -3,7 +3,10 @@
 import random
 import re
 
+import numpy as np
+
 from tests.llm.rows import ODD_TEXTS, sentence
+from tickyard.llm.chains import marginals, token_marginals
 from tickyard.llm.secrets import find_secrets, mask_secrets, train_secret_tagger
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -50,3 +53,16 @@ def test_tagger_finds_what_patterns_miss(spark):
     masked = mask_secrets(given, model).collect()
     assert masked[0].text == "the in on re token = <<<secret>>> th an er" and masked[1].text is None
     assert masked[0].other == "x"
+
+
+def test_marginals_of_chains_of_any_size():
+    rng = np.random.default_rng(1)
+    sizes = rng.integers(1, 9, 30)
+    scores, moves = rng.normal(size=(sizes.sum(), 3)), rng.normal(size=(3, 3))
+    inside = np.arange(8) < sizes[:, None]
+    padded = np.zeros((30, 8, 3))
+    padded[inside] = scores
+    chance, expected = marginals(padded, moves, sizes)
+    found, moved = token_marginals(scores, moves, sizes, together=7)
+    assert np.allclose(found, chance[inside])
+    assert np.allclose(moved, expected)

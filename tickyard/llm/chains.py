@@ -33,6 +33,25 @@ def marginals(scores: np.ndarray, moves: np.ndarray, sizes: np.ndarray) -> tuple
     return np.exp(np.minimum(ahead + behind - whole[:, :, None], 0)) * inside, expected
 
 
+def token_marginals(scores: np.ndarray, moves: np.ndarray, sizes: np.ndarray, together: int = 512) -> tuple[np.ndarray, np.ndarray]:
+    """As ``marginals``, for chains that follow each other without padding: ``scores`` is (token, tag).
+
+    Chains of like size are padded together, a block at a time, so memory hardly grows with their number.
+    """
+    chance, expected = np.zeros(scores.shape), np.zeros_like(moves)
+    first = np.cumsum(sizes) - sizes
+    for chains in np.array_split(np.argsort(sizes, kind="stable"), -(-len(sizes) // together)):
+        place = np.arange(sizes[chains].max())
+        inside = place < sizes[chains][:, None]
+        tokens = (first[chains][:, None] + place)[inside]
+        padded = np.zeros((*inside.shape, scores.shape[1]))
+        padded[inside] = scores[tokens]
+        found, moved = marginals(padded, moves, sizes[chains])
+        chance[tokens] = found[inside]
+        expected += moved
+    return chance, expected
+
+
 def best_tags(scores: np.ndarray, moves: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The most probable tags of each chain (Viterbi); 0 in the padding."""
     n, length, tags = scores.shape

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickyard.llm.chains import best_tags, gold_moves, marginals
+from tickyard.llm.chains import best_tags, gold_moves, token_marginals
 from tickyard.llm.samples import sample_values
 from tickyard.llm.spans import SPAN_FIELD, Span, add_apart, digest_columns, in_order, span_column
 from tickyard.llm.words import CHUNK_BYTES, add_columns, byte_runs, running_hash, slice_hash, text_bytes
@@ -118,12 +118,15 @@ class SecretTagger:
     weights: np.ndarray
     moves: np.ndarray
 
-    def scores(self, tokens: Tokens) -> np.ndarray:
-        flat = self.weights[tokens.features[0]]
+    def token_scores(self, tokens: Tokens) -> np.ndarray:
+        out = self.weights[tokens.features[0]]
         for column in tokens.features[1:]:
-            flat = flat + self.weights[column]
+            out = out + self.weights[column]
+        return out
+
+    def scores(self, tokens: Tokens) -> np.ndarray:
         out = np.zeros((len(tokens.sizes), CHAIN, 3), np.float32)
-        out[tokens.chain, tokens.place] = flat
+        out[tokens.chain, tokens.place] = self.token_scores(tokens)
         return out
 
     def tagged(self, tokens: Tokens) -> dict[int, list[tuple[int, int]]]:
@@ -173,8 +176,7 @@ def train_secret_tagger(df: DataFrame, text: str = "text", lines: int = TRAINING
     model = SecretTagger(weights, moves)
     squares, move_squares = np.full_like(weights, 1e-6), np.full_like(moves, 1e-6)
     for _ in range(steps):
-        chance, expected = marginals(model.scores(tokens).astype(float), model.moves, tokens.sizes)
-        error = chance[tokens.chain, tokens.place]
+        error, expected = token_marginals(model.token_scores(tokens), model.moves, tokens.sizes)
         error[np.arange(len(gold)), gold] -= 1
         gradient = np.stack([sum(np.bincount(f, error[:, k], N_FEATURES) for f in tokens.features)
                              for k in range(3)], 1) + 0.05 * weights
