@@ -66,3 +66,9 @@ def test_marginals_of_chains_of_any_size():
     found, moved = token_marginals(scores, moves, sizes, together=7)
     assert np.allclose(found, chance[inside])
     assert np.allclose(moved, expected)
+    assert token_marginals(scores[:0], moves, sizes[:0])[0].shape == (0, 3)
+
+
+def test_lines_without_tokens_train_a_tagger(spark):
+    df = spark.createDataFrame([("!!!",), ("...\n???",)], "text string")
+    assert [r.secrets for r in find_secrets(df, train_secret_tagger(df, steps=2)).collect()] == [[], []]

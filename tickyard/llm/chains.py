@@ -39,8 +39,8 @@ def token_marginals(scores: np.ndarray, moves: np.ndarray, sizes: np.ndarray, to
     Chains of like size are padded together, a block at a time, so memory hardly grows with their number.
     """
     chance, expected = np.zeros(scores.shape), np.zeros_like(moves)
-    first = np.cumsum(sizes) - sizes
-    for chains in np.array_split(np.argsort(sizes, kind="stable"), -(-len(sizes) // together)):
+    first, order = np.cumsum(sizes) - sizes, np.argsort(sizes, kind="stable")
+    for chains in (order[i:i + together] for i in range(0, len(order), together)):
         place = np.arange(sizes[chains].max())
         inside = place < sizes[chains][:, None]
         tokens = (first[chains][:, None] + place)[inside]

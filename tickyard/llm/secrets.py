@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickyard.llm.chains import best_tags, gold_moves, token_marginals
+from tickyard.llm.chains import best_tags, token_marginals
 from tickyard.llm.samples import sample_values
 from tickyard.llm.spans import SPAN_FIELD, Span, add_apart, digest_columns, in_order, span_column
 from tickyard.llm.words import CHUNK_BYTES, add_columns, byte_runs, running_hash, slice_hash, text_bytes
@@ -118,15 +118,15 @@ class SecretTagger:
     weights: np.ndarray
     moves: np.ndarray
 
-    def token_scores(self, tokens: Tokens) -> np.ndarray:
-        out = self.weights[tokens.features[0]]
-        for column in tokens.features[1:]:
+    def token_scores(self, features: np.ndarray) -> np.ndarray:
+        out = self.weights[features[0]]
+        for column in features[1:]:
             out = out + self.weights[column]
         return out
 
     def scores(self, tokens: Tokens) -> np.ndarray:
         out = np.zeros((len(tokens.sizes), CHAIN, 3), np.float32)
-        out[tokens.chain, tokens.place] = self.token_scores(tokens)
+        out[tokens.chain, tokens.place] = self.token_scores(tokens.features)
         return out
 
     def tagged(self, tokens: Tokens) -> dict[int, list[tuple[int, int]]]:
@@ -147,6 +147,20 @@ class SecretTagger:
         return found
 
 
+def _labelled(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features and tags of the lines' tokens by the patterns, and the sizes of their chains."""
+    tokens = Tokens.of(pa.array(lines, pa.string()))
+    gold = np.zeros(len(tokens.start), np.int64)
+    for n, line in enumerate(lines):
+        for kind, a, b in pattern_spans(line):
+            if kind == "assign":
+                a = b - len(ASSIGN.match(line[a:b])[2])
+            a, b = (len(line[:x].encode()) + int(tokens.bounds[n]) for x in (a, b))
+            i, j = np.searchsorted(tokens.end, a, "right"), np.searchsorted(tokens.start, b)
+            gold[i:j], gold[i:i + 1] = 2, 1
+    return tokens.features.astype(np.int32), gold, tokens.sizes
+
+
 def train_secret_tagger(df: DataFrame, text: str = "text", lines: int = TRAINING_LINES, steps: int = 60) -> SecretTagger:
     """Train on lines of the texts, at most ``lines`` with a secret by the patterns and as many without.
 
@@ -161,24 +175,18 @@ def train_secret_tagger(df: DataFrame, text: str = "text", lines: int = TRAINING
     if not chosen:
         weights[:, 0] = 1
         return SecretTagger(weights, moves)
-    tokens = Tokens.of(pa.array(chosen, pa.string()))
-    gold = np.zeros(len(tokens.start), np.int64)
-    for n, line in enumerate(chosen):
-        for kind, a, b in pattern_spans(line):
-            if kind == "assign":
-                a = b - len(ASSIGN.match(line[a:b])[2])
-            a, b = (len(line[:x].encode()) + int(tokens.bounds[n]) for x in (a, b))
-            i, j = np.searchsorted(tokens.end, a, "right"), np.searchsorted(tokens.start, b)
-            gold[i:j], gold[i:i + 1] = 2, 1
-    padded = np.zeros((len(tokens.sizes), CHAIN), np.int64)
-    padded[tokens.chain, tokens.place] = gold
-    given = gold_moves(padded, tokens.sizes, 3)
+    # A few lines at a time, so that the driver holds little more than the features.
+    parts = [_labelled(chosen[i:i + 200]) for i in range(0, len(chosen), 200)]
+    features, gold, sizes = (np.concatenate(x, axis=-1) for x in zip(*parts, strict=True))
+    same = np.ones(len(gold), bool)  # whether the token before is of the same chain
+    same[np.cumsum(sizes) - sizes] = False
+    given = np.bincount((gold[:-1] * 3 + gold[1:])[same[1:]], minlength=9).reshape(3, 3)
     model = SecretTagger(weights, moves)
     squares, move_squares = np.full_like(weights, 1e-6), np.full_like(moves, 1e-6)
     for _ in range(steps):
-        error, expected = token_marginals(model.token_scores(tokens), model.moves, tokens.sizes)
+        error, expected = token_marginals(model.token_scores(features), model.moves, sizes)
         error[np.arange(len(gold)), gold] -= 1
-        gradient = np.stack([sum(np.bincount(f, error[:, k], N_FEATURES) for f in tokens.features)
+        gradient = np.stack([sum(np.bincount(f, error[:, k], N_FEATURES) for f in features)
                              for k in range(3)], 1) + 0.05 * weights
         squares += gradient**2
         weights -= (0.4 * gradient / np.sqrt(squares)).astype(np.float32)
