@@ -52,6 +52,21 @@ def test_classes_equal_all_pairs(spark):
     assert near_duplicate_classes(df.limit(0), "id").count() == 0
 
 
+def test_finds_copies_among_pages_of_one_template(spark):
+    rng = random.Random(5)
+    template = sentence(rng, 179)
+    pages = [f"{template} {' '.join(f'w{rng.random()}' for _ in range(25))}" for _ in range(240)]
+    for page in pages[:80]:  # one word of the page's own record differs
+        words = page.split()
+        words[-rng.randint(1, 25)] = "changed"
+        pages.append(" ".join(words))
+    rng.shuffle(pages)
+    rows = list(enumerate(pages))
+    found = near_duplicate_classes(spark.createDataFrame(rows, "id long, text string"), "id").collect()
+    assert {r["id"]: r["class"] for r in found} == plain_classes(rows)
+    assert len({r["class"] for r in found}) == 240
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40) if i != 20], "a long, b long")
     assert {(r.node, r.root) for r in components(links).collect()} == {(i, 0 if i < 21 else 21) for i in range(41)}

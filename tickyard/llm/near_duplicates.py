@@ -3,18 +3,22 @@
 A sketch takes the two smallest of a text's five-word runs under one hash order, each labelled with its occurrence
 number, and keeps them in text order. Texts that agree in several of ten sketches are candidates. Texts with the same
 words are one text throughout. In a group of texts with a common sketch, each is compared with the group's hubs,
-the texts that share sketches with the most others, so work grows with the number of texts and not of pairs.
+the texts that share sketches with the most others, so work grows with the number of texts and not of pairs. Where
+a large group still holds several classes, as pages of one template do, its texts are searched again by their rarest
+runs, which loses no pair.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickyard.llm.components import components
-from tickyard.llm.words import Words, add_columns, mix, running_hash, slice_hash
+from tickyard.llm.words import Words, add_columns, mix, running_hash, slice_hash, text_chunks
 from tickyard.session import materialize
 
 RUN = 5
@@ -22,6 +26,8 @@ SIMILAR = 0.8
 SKETCHES = 10
 SHARED = 2  # sketches that candidates have in common; texts at the limit share six or seven of ten
 HUBS = 8
+BUCKETS = 1 << 20  # counts of runs, by their hashes
+TOGETHER = 5000  # texts with a common run that one task compares others with
 
 _ORDERS = np.random.default_rng(7).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
 _NONE = np.uint64((1 << 64) - 1)
@@ -103,11 +109,15 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return add_columns(joined, align, "similar boolean", "left", drop=("left", "right")).where("similar").select("a", "b")
 
 
-def _candidates(sketched: DataFrame) -> DataFrame:
-    """Pairs (a, b, shared) of each text and the hubs of its groups, with the number of sketches in common."""
+def _groups(sketched: DataFrame) -> DataFrame:
+    """Rows (band, sketch, id, size) of the texts that have a sketch in common with others."""
     rows = sketched.select("id", F.posexplode("sketches").alias("band", "sketch"))
     groups = rows.groupBy("band", "sketch").agg(F.count("*").alias("size")).where("size > 1")
-    rows = materialize(rows.join(groups, ["band", "sketch"]))
+    return materialize(rows.join(groups, ["band", "sketch"]))
+
+
+def _candidates(sketched: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pairs (a, b, shared) of each text and the hubs of its groups, with the number of sketches in common."""
     weights = rows.groupBy("id").agg(F.sum("size").alias("weight"))
     # Partial lists of at most HUBS texts are merged, so a large group is never in one task.
     heavy = rows.join(weights, "id").withColumn("part", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / 5000)))
@@ -123,6 +133,66 @@ def _candidates(sketched: DataFrame) -> DataFrame:
     return joined.select("a", "b", same.alias("shared")).where(F.col("shared") >= SHARED)
 
 
+def _unsettled(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """(id, root) of the texts in groups that have more texts than are all compared, and more than one class."""
+    large = rows.where(F.col("size") > HUBS + 1).join(roots.toDF("id", "root"), "id", "left").select(
+        "band", "sketch", "id", F.coalesce("root", "id").alias("root"))
+    mixed = large.groupBy("band", "sketch").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return large.join(mixed, ["band", "sketch"]).select("id", "root").distinct()
+
+
+def _run_counts(texts: DataFrame) -> np.ndarray:
+    """How many runs of the texts fall into each bucket."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS, np.int64)
+        for batch in text_chunks(batches):
+            runs = labelled_runs(Words.of(batch.column("text")))[1]
+            total += np.bincount((runs % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["bucket", "n"])
+
+    found = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
+
+def _by_rare_runs(texts: DataFrame) -> DataFrame:
+    """All pairs (a, b) of texts (id, root, text) with different roots that can be similar enough.
+
+    With the runs of every text in one order, rarest first, similar texts have a run in common among the first fifth
+    of each, and after the first such run enough others are left in both. In the shorter text it is even among the
+    first ninth, so what a template repeats is compared only if the template alone makes texts similar.
+    """
+    counts = texts.sparkSession.sparkContext.broadcast(_run_counts(texts))
+
+    def rarest(batch: pa.RecordBatch) -> list[pa.Array]:
+        text, runs = labelled_runs(Words.of(batch.column("text")))
+        seen = counts.value[(runs % np.uint64(BUCKETS)).astype(np.int64)]
+        order = np.lexsort((runs, seen, text))
+        sizes = np.bincount(text, minlength=batch.num_rows)
+        rest = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(runs))
+        use = (rest >= SIMILAR * sizes[text] - 1e-6) & (seen[order] > 1)
+        ends = np.append(0, np.cumsum(np.bincount(text[use], minlength=batch.num_rows))).astype(np.int32)
+        return [pa.array(sizes), *(pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in
+                                   (runs[order][use].view(np.int64), rest[use]))]
+
+    rows = add_columns(texts, rarest, "runs long, run array<long>, rest array<long>", drop=("text",))
+    rows = rows.select("id", "root", "runs", F.inline(F.arrays_zip("run", "rest")))
+    enough = SIMILAR / (1 + SIMILAR)  # part of both texts' runs together that similar texts have in common
+    rows = materialize(rows.withColumn("short", F.col("rest") >= 2 * enough * F.col("runs") - 1e-6))
+    groups = rows.groupBy("run").agg(F.count_if("short").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    groups = groups.where("n > 0 and low != high").select("run", F.ceil(F.col("n") / TOGETHER).alias("parts"))
+    rows = rows.join(groups, "run")
+    short = rows.where("short").withColumn("part", F.pmod(F.xxhash64("id"), "parts")).alias("x")
+    other = rows.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).alias("y")
+    able = F.least("x.rest", "y.rest") >= enough * (F.col("x.runs") + F.col("y.runs")) - 1e-6
+    ordered = F.struct("x.runs", "x.id") < F.struct("y.runs", "y.id")
+    same = (F.col("x.run") == F.col("y.run")) & (F.col("x.part") == F.col("y.part"))
+    return short.join(other, same & ordered & able & (F.col("x.root") != F.col("y.root"))).select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
 def near_duplicate_classes(df: DataFrame, id: str, text: str = "text") -> DataFrame:
     """One row (id, class) for each row of ``df``; ``class`` is the smallest id of the near-duplicates.
 
@@ -135,7 +205,9 @@ def near_duplicate_classes(df: DataFrame, id: str, text: str = "text") -> DataFr
                                        "key1 long, key2 long, sketches array<long>", drop=("text",)))
     firsts = materialize(sketched.where("key1 is not null and id is not null").groupBy("key1", "key2").agg(
         F.min("id").alias("id"), F.first("sketches").alias("sketches")))
-    found = materialize(_candidates(firsts.where("size(sketches) > 0")))
+    long = firsts.where("size(sketches) > 0")
+    groups = _groups(long)
+    found = materialize(_candidates(long, groups))
     involved = found.select("a").union(found.select("b")).distinct().toDF("id")
     wanted = firsts.join(involved, "id").select("key1", "key2", "id")
     texts = materialize(rows.join(wanted.select("id").distinct(), "id").groupBy("id").agg(F.first("text").alias("text")))
@@ -150,5 +222,10 @@ def near_duplicate_classes(df: DataFrame, id: str, text: str = "text") -> DataFr
     roots = components(links.union(_confirmed(apart, texts)).union(
         sketched.join(firsts.select("key1", "key2", F.col("id").alias("b")), ["key1", "key2"]).where("id != b").select(
             F.col("id").alias("a"), "b")))
+    unsettled = materialize(_unsettled(groups, roots))
+    if not unsettled.isEmpty():
+        texts = materialize(rows.join(unsettled, "id").groupBy("id").agg(F.first("root").alias("root"), F.first("text").alias("text")))
+        more = _confirmed(_by_rare_runs(texts), texts.select("id", "text"))
+        roots = components(roots.toDF("a", "b").union(more))
     return sketched.select("id").join(roots.toDF("id", "root"), "id", "left").select(
         F.col("id").alias(id), F.coalesce("root", "id").alias("class"))
