@@ -16,6 +16,8 @@ from tickyard.llm import (
     quality,
     repeated_passages,
     secrets,
+    token_counts,
+    whitening,
 )
 
 
@@ -96,3 +98,13 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     documents = _read(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     return likelihood.score_texts(documents, "doc_id", held_out)
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest principal components of the embeddings, whitened, for each of them."""
+    return whitening.whiten(_read(spark, folder, "embeddings").select("vec_id", "embedding"), "vec_id")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is too long."""
+    return token_counts.count_tokens(_read(spark, folder, "documents").select("doc_id", "text"), drop=("text",))
