@@ -21,22 +21,22 @@ COMPONENTS = 4
 _LARGEST = float(2**62)
 
 
-def _summed(rows: DataFrame, size: int, shape: tuple[int, ...], add: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum over all vectors of what ``add`` makes of a matrix of them; one small array leaves each task."""
+def _summed(rows: DataFrame, size: int, add: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all vectors of the matrix that ``add`` makes of some of them; each task gives its rows once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
+        total, any_rows = 0, False
         for batch in batches:
-            part = add(matrix(batch.column("x"), size)).ravel()
-            total = part if total is None else total + part
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["cell", "part"])
+            total, any_rows = total + add(matrix(batch.column("x"), size)), True
+        if any_rows:
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(list(total))], ["row", "part"])
 
-    whole = add(np.zeros((0, size), np.int64)).dtype.kind == "i"
-    cells = rows.select("x").mapInArrow(run, f"cell long, part {'long' if whole else 'double'}").groupBy("cell").agg(
-        F.sum("part").alias("part")).toArrow()
-    out = np.zeros(int(np.prod(shape)), np.int64 if whole else float)
-    out[cells.column("cell").to_numpy()] = cells.column("part").to_numpy()
-    return out.reshape(shape)
+    out = add(np.zeros((0, size), np.int64))
+    if out.size:
+        kind = "long" if out.dtype.kind == "i" else "double"
+        parts = rows.select("x").mapInArrow(run, f"row long, part array<{kind}>").groupBy("row")
+        for row, *cells in parts.agg(*(F.sum(F.col("part")[i]) for i in range(out.shape[1]))).collect():
+            out[row] = cells
+    return out
 
 
 def whiten(df: DataFrame, id: str, vector: str = "embedding", components: int = COMPONENTS, scale: int = SCALE) -> DataFrame:
@@ -56,21 +56,21 @@ def whiten(df: DataFrame, id: str, vector: str = "embedding", components: int =
     size = rows.agg(F.max(F.size("x"))).first()[0] or 0
     rows = rows.select("_id", filled_up("x", size).alias("x"))
     distinct = materialize(rows.select("x").distinct())
-    counted = _summed(distinct, size, (size + 1,), lambda x: np.append(x.sum(0), len(x)))
+    counted = _summed(distinct, size, lambda x: np.append(x.sum(0), len(x))[None])[0]
     n, sums = int(counted[-1]), counted[:-1]
     mean = sums / max(1, n)
 
     def products(x: np.ndarray) -> np.ndarray:
         return (x - mean).T @ (x - mean)
 
-    covariance = _summed(distinct, size, (size, size), products) / max(1, n)
+    covariance = _summed(distinct, size, products) / max(1, n)
     values, vectors = largest_eigenpairs(covariance, components)
     found, factors = len(values), vectors / np.sqrt(values)
 
     def whitened_products(x: np.ndarray) -> np.ndarray:
         return ((x - mean) @ factors).T @ ((x - mean) @ factors)
 
-    check = _summed(distinct, size, (found, found), whitened_products) / max(1, n) - np.eye(found)
+    check = _summed(distinct, size, whitened_products) / max(1, n) - np.eye(found)
     error, explained = float(np.abs(check).max(initial=0)), values / max(np.trace(covariance), 1e-300)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
