@@ -17,7 +17,8 @@ from tickyard.sources.store import ChangeLogTable
 from tickyard.streaming.stateful import start_tick_bars
 
 OBJECTS = {'{"a":1}': True, ' {"a":{}} ': True, "{}": True, '{"a":NaN}': True, "{'a':1}": False, '{"a":1} x': False,
-           '{"a":1}{"b":2}': False, '{"a":1},{"b":2}': False, '{"a":': False, "[]": False, "null": False, "": False, None: False}
+           '{"a":1}{"b":2}': False, '{"a":1},{"b":2}': False, '{"a":': False, "[]": False, "null": False, "": False, None: False,
+           '{"a":1}] x': False, '{"a":1},{}]': False, '{"a":1}]}': False, '{"a":1},': False, '\n{"a":1}\r\n': True, '{"a":"}': False}
 
 
 def test_one_json_object(spark):
@@ -47,7 +48,7 @@ def test_last_rsi_and_wrongly_typed_fields(spark, value, rsi):
 
 def test_listing_elements_are_objects(spark):
     one = json.dumps({"symbol": "A"})
-    bodies = [f'[{one},"{{}}",3,{json.dumps(one)}]', f"[{one}] junk"]
+    bodies = [f'[{one},"{{}}",3,{json.dumps(one)}]', f"[{one}] junk", f"[{one}]] junk", f"[{one}],[]]", one, "[]"]
     df = spark.createDataFrame([(i, "X", 200, b) for i, b in enumerate(bodies)], "exch_ord int, exchange string, status int, body string")
     assert [r.symbol for r in listing_elements(df).collect()] == ["A"]
 

@@ -28,19 +28,24 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON object; false for null.
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """Parse JSON text into a struct of ``schema``'s fields; null unless the text is exactly one JSON object.
 
-    Wrapped in brackets, one object is an array of one element, while text
-    after it, a second object or single quotes break the array or add to it.
+    In brackets and with an empty object behind it, one object is an array of
+    two elements, while any text after the object breaks the array, ends it
+    early or adds to it. So one parse tells whether the text is valid and
+    reads its fields.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()), JSON_READ_OPTIONS)
-    return F.coalesce(F.ltrim(text).startswith("{") & (F.size(elements) == F.lit(1)), F.lit(False))
+    blanks = F.lit(" \t\r\n")
+    whole = F.ltrim(text, blanks).startswith("{") & F.rtrim(text, blanks).endswith("}")
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(schema), JSON_READ_OPTIONS)
+    # The function's argument is evaluated once, however often it is used.
+    return F.transform(F.array(elements), lambda e: F.when(whole & (F.size(e) == F.lit(2)), e[0]))[0]
 
 
-def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON text into a struct of ``schema``'s fields; all are null unless it is one JSON object."""
-    return F.from_json(F.when(is_json_object(text), text).otherwise(F.lit("{}")), schema, JSON_READ_OPTIONS)
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON object; false for null."""
+    return parse_object(text, T.StructType([T.StructField("_", T.StringType())])).isNotNull()
 
 
 def _key_holds_string(text: Column, key: str) -> Column:

@@ -39,9 +39,10 @@ def listing_elements(responses: DataFrame) -> DataFrame:
     times ``ORD_STRIDE`` plus the 0-based array position.
     """
     ok = responses.where(F.col("status") == 200)
-    # In brackets again, text after the array would be a second element.
-    around = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(T.StringType()), JSON_READ_OPTIONS)
-    whole = F.when(F.size(around) == F.lit(1), F.col("body"))
+    # In brackets and with its length behind it, one array is two elements; text after the array breaks that.
+    size = F.length("body").cast("string")
+    around = F.from_json(F.concat(F.lit("["), "body", F.lit(","), size, F.lit("]")), T.ArrayType(T.StringType()), JSON_READ_OPTIONS)
+    whole = F.when((F.size(around) == F.lit(2)) & (F.try_element_at(around, F.lit(2)) == size), F.col("body"))
     items = ok.select(
         "exch_ord",
         F.posexplode(F.arrays_zip(
