@@ -19,7 +19,7 @@ from tickyard.plans.universe_jobs import EmptyMasterError, build_symbol_master
 from tickyard.schemas import MESSAGE_SCHEMA, TICK_TABLE_SCHEMA, WIDE_COLUMNS
 from tickyard.session import scratch_path
 from tickyard.sources.jdbc import derby_memory_url, derby_properties
-from tickyard.sources.store import ChangeLogTable, JdbcBatchTable, VersionedTable
+from tickyard.sources.store import ChangeLogTable, JdbcBatchTable
 
 
 def messages(spark, values):
@@ -314,11 +314,7 @@ def test_jdbc_batch_table_stores_each_batch_once(spark):
     assert got == [(1, "A", 1.0, 0), (2, None, 2.5, 0), (3, "B", 3.0, 1)]
 
 
-def test_versioned_and_change_log_tables(spark):
-    table = VersionedTable(scratch_path(spark, "versions"))
-    df = spark.createDataFrame([("A", "1")], "doc_id string, document string")
-    assert table.commit(df, 0) and not table.commit(spark.createDataFrame([], df.schema), 0)
-    assert table.read(spark).count() == 1
+def test_change_log_table(spark):
     log = ChangeLogTable(scratch_path(spark, "changes"), ["k"])
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
     log.write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
@@ -347,6 +343,7 @@ def test_running_max_before_with_clustered_ids(spark):
 def test_export_reads_serving_over_jdbc_with_pushed_filter(spark):
     from tickyard.plans.serving import export_snapshot
     from tickyard.sources.jdbc import jdbc_append, jdbc_scan, symbol_rows
+    from tickyard.sources.search_index import SearchIndex
 
     url, props = derby_memory_url(), derby_properties()
     rows = [tick(1, "A", 100, price=1.0), tick(2, "A", 200, price=2.0), tick(3, None, 300), tick(4, "B", None)]
@@ -356,8 +353,9 @@ def test_export_reads_serving_over_jdbc_with_pushed_filter(spark):
     assert "PushedFilters: [*IsNotNull(symbol)]" in text
     initial = scratch_path(spark, "index-initial")
     spark.createDataFrame([("Z", '{"symbol":"Z"}')], "doc_id string, document string").write.parquet(initial)
-    index = VersionedTable(scratch_path(spark, "index"))
-    docs = {r.doc_id: json.loads(r.document) for r in export_snapshot(served, index, 1, initial).collect()}
+    index = SearchIndex("stocks", scratch_path(spark, "index"), existing=initial)
+    export_snapshot(served, index)
+    docs = {r.doc_id: json.loads(r.document) for r in index.read(spark).collect()}
     assert docs["A"]["price"] == 2.0 and docs["B"] == {"symbol": "B", "price": 1.0, "beta": 1.0}
     assert docs["Z"] == {"symbol": "Z"}
 

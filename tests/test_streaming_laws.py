@@ -9,7 +9,8 @@ from tickyard.operators.snapshot import newest_per_symbol, snapshot_documents, u
 from tickyard.operators.ticks import decode_wide_ticks, required_fields
 from tickyard.schemas import TICK_TABLE_SCHEMA, WIDE_COLUMNS
 from tickyard.session import scratch_path
-from tickyard.sources.store import BatchTable, VersionedTable
+from tickyard.sources.search_index import SearchIndex
+from tickyard.sources.store import BatchTable
 from tickyard.sources.tables import read_table, table_path
 from tickyard.sources.topic import file_topic_source, land_messages, land_rows
 from tickyard.streaming.consumers import WideBatchStager, start_wide_consumer
@@ -27,8 +28,7 @@ def test_snapshot_stream_is_order_and_split_free(spark, odd, chunks, descending)
     landing = scratch_path(spark, "staged-landing")
     order = staged.withColumn("_arrival", -F.col("seq") if descending else F.col("seq"))
     land_rows(order, landing, chunks, "_arrival", files_per_chunk=1)
-    index = VersionedTable(scratch_path(spark, "index"))
-    index.adopt(spark, table_path(odd, "index_documents"))
+    index = SearchIndex("stocks", scratch_path(spark, "index"), existing=table_path(odd, "index_documents"))
     stream = file_topic_source(spark, landing, 1, schema=TICK_TABLE_SCHEMA)
     start_snapshot_index(stream, index, scratch_path(spark, "ckpt"), {"availableNow": True}).awaitTermination()
     got = {r.doc_id: json.loads(r.document) for r in index.read(spark).collect()}

@@ -112,10 +112,14 @@ def json_documents_equal(left: Column, right: Column, schema: T.StructType) -> C
     """Equality of two JSON documents as parsed values.
 
     Same key set, and equal values under ``schema`` (numbers compared as
-    doubles, so key order and number formatting do not matter).
+    doubles, so key order and number formatting do not matter). A number and
+    its text as a string differ.
     """
     lkeys = F.array_sort(F.json_object_keys(left))
     rkeys = F.array_sort(F.json_object_keys(right))
     lval = F.from_json(left, schema, JSON_READ_OPTIONS)
     rval = F.from_json(right, schema, JSON_READ_OPTIONS)
-    return lkeys.eqNullSafe(rkeys) & lval.eqNullSafe(rval)
+    equal = lkeys.eqNullSafe(rkeys) & lval.eqNullSafe(rval)
+    for name in NUMBER_TEXT_FIELDS & set(schema.fieldNames()):
+        equal &= F.coalesce(_key_holds_string(left, name) == _key_holds_string(right, name), F.lit(True))
+    return equal

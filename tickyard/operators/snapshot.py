@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
-from tickyard.functions.json_codec import is_special, json_documents_equal, sparse_object
+from tickyard.functions.json_codec import decoded_columns, is_special, json_documents_equal, parse_object, sparse_object
 from tickyard.operators.latest import latest_rows, newest_first_key
 from tickyard.operators.ordering import small_ranked, with_global_position
-from tickyard.schemas import TICK_TABLE_COLUMNS, WIDE_COLUMNS, WIDE_DOUBLES, WIDE_FIELDS
+from tickyard.schemas import TICK_TABLE_COLUMNS, WIDE_COLUMNS, WIDE_DOUBLES, WIDE_FIELDS, WIDE_SCHEMA
 
 # Documents are compared as parsed JSON: every number as a double, text as text.
 DOCUMENT_SCHEMA = T.StructType([
@@ -53,6 +53,29 @@ def index_change_set(existing: DataFrame, documents: DataFrame) -> DataFrame:
     return joined.select("doc_id", "document", change.alias("change"))
 
 
+def cleaned_documents(documents: DataFrame, master: DataFrame) -> DataFrame:
+    """Decide for each stored document (doc_id, document) how it gets to the current form.
+
+    ``action`` is the first that applies: ``delete`` when no master symbol
+    equals its id, ``reject`` when it is not one JSON object, ``rewrite`` when
+    its new form differs, else ``keep``. The new form, in ``document`` for the
+    last two, has the wide fields that hold a finite value; a legacy
+    ``sector`` stands in for a missing industry. ``old`` is the stored text.
+    """
+    listed = master.select(F.col("symbol").alias("doc_id"), F.lit(True).alias("_listed")).distinct()
+    schema = T.StructType([*WIDE_SCHEMA.fields, T.StructField("sector", T.StringType())])
+    parsed = documents.join(listed, "doc_id", "left").select(
+        "doc_id", "_listed", F.col("document").alias("old"), parse_object(F.col("document"), schema).alias("_d"))
+    read = parsed.select("doc_id", "_listed", "old", F.col("_d").isNull().alias("_broken"),
+                         *decoded_columns(F.col("old"), "_d.", schema))
+    read = read.withColumn("finnhubIndustry", F.coalesce("finnhubIndustry", "sector"))
+    new = read.select("doc_id", "_listed", "old", "_broken", sparse_object(WIDE_COLUMNS, WIDE_DOUBLES).alias("_new"))
+    action = (F.when(F.col("_listed").isNull(), "delete").when(F.col("_broken"), "reject")
+              .when(json_documents_equal(F.col("_new"), F.col("old"), DOCUMENT_SCHEMA), "keep").otherwise("rewrite"))
+    return new.withColumn("action", action).select(
+        "doc_id", "action", F.when(F.col("action").isin("rewrite", "keep"), F.col("_new")).alias("document"), "old")
+
+
 def dedup_ticks(ticks: DataFrame) -> DataFrame:
     """One row per exact (symbol, timestamp): the copy with the highest seq."""
     return latest_rows(ticks, ["symbol", "timestamp"], [F.col("seq")], TICK_TABLE_COLUMNS)

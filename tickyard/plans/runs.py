@@ -2,8 +2,8 @@
 
 Every function takes a session and the folder holding the tables (one
 Parquet dataset per table) and returns the job's result as a DataFrame.
-Jobs that write (a master file, a rank table, a new serving or index
-version, a day-partitioned history) write under a fresh folder of the
+Jobs that write (a master file, a rank table, the serving table, an index, a
+day-partitioned history) write under a fresh folder of the
 session's shared checkpoint folder and return what they wrote, read back.
 """
 
@@ -16,7 +16,7 @@ from tickyard.operators import approx, asof, bars, clusters, correlation, indica
 from tickyard.plans import produce, reporting, serving, universe_jobs
 from tickyard.session import scratch_path
 from tickyard.sources.jdbc import derby_memory_url, derby_properties
-from tickyard.sources.store import VersionedTable
+from tickyard.sources.search_index import SearchIndex
 from tickyard.sources.tables import read_table, table_path
 
 SNAPSHOT_AS_OF_MS = 1_760_000_000_000
@@ -199,17 +199,31 @@ def newest_first_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def promote_staging(spark: SparkSession, root: str) -> DataFrame:
-    """Promote staged ticks into a new version of the serving table."""
-    table = VersionedTable(scratch_path(spark, "serving"))
-    return serving.promote(table, _t(spark, root, "staged_ticks"), 1,
-                           initial_path=table_path(root, "serving_ticks"))
+    """Append unseen staged ticks to the serving table; return the table."""
+    path = scratch_path(spark, "serving")
+    serving.load_serving(_t(spark, root, "serving_ticks"), path)
+    return serving.promote(path, _t(spark, root, "staged_ticks"))
 
 
 def export_snapshot_index(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the serving snapshot into a copy of the search index."""
-    index = VersionedTable(scratch_path(spark, "index"))
-    return serving.export_snapshot(_t(spark, root, "serving_ticks"), index, 1,
-                                   initial_path=table_path(root, "index_documents"))
+    """Write the serving snapshot into the search index; return the index."""
+    index = SearchIndex("stocks", scratch_path(spark, "index"), existing=table_path(root, "index_documents"))
+    serving.export_snapshot(_t(spark, root, "serving_ticks"), index)
+    return index.read(spark)
+
+
+def write_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """Write the serving snapshot into a new index kept as JSON files; return what it received."""
+    index = SearchIndex("stocks", scratch_path(spark, "index"), format="json", options={"compression": "gzip"})
+    serving.export_snapshot(_t(spark, root, "serving_ticks"), index)
+    return index.read(spark)
+
+
+def clean_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the search index against the symbol master; return what was done with each document."""
+    index = SearchIndex("stocks", scratch_path(spark, "index"), existing=table_path(root, "index_documents"))
+    master = universe.symbol_master(_t(spark, root, "listing_responses"))
+    return serving.clean_index(index, index.read(spark), master, scratch_path(spark, "quarantine"))
 
 
 def index_change_set(spark: SparkSession, root: str) -> DataFrame:

@@ -1,48 +1,45 @@
-"""Idempotent file and JDBC tables for micro-batch and versioned writes.
+"""Idempotent file and JDBC tables for micro-batch writes.
 
 Plain Parquet folders cannot be merged in place, and a folder must not be
-overwritten while it is being read. Two small conventions make every write of
-this package safe to replay:
+overwritten while it is being read. Small conventions make every write of this
+package safe to replay:
 
 * ``BatchTable``: an append-only table where each micro-batch lands in its own
   slot, keyed by the batch id. Writing a batch again replaces the same slot,
   so a batch replayed after a restart is never stored twice.
-* ``VersionedTable``: a keyed table (an index, a snapshot, a serving table)
-  where every change writes a complete new version folder, and a tiny commit
-  log records finished versions. Readers see the newest committed version;
-  a version is never rewritten once committed.
-* ``ChangeLogTable``: a keyed table whose micro-batches write only the keys
-  they changed, merged on read; for tables that grow with time (bars).
+* ``ChangeLogTable``: a keyed table (an index, a snapshot, bars) whose batches
+  write only the keys they changed, merged on read.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("path", T.StringType())])
-
 
 class BatchTable:
-    """Append-only Parquet table with one replaceable slot per micro-batch."""
+    """Append-only table of files with one replaceable slot per micro-batch."""
 
-    def __init__(self, path: str, partition_by: list[str] | None = None):
+    def __init__(self, path: str, partition_by: list[str] | None = None, format: str = "parquet",
+                 options: dict[str, str] | None = None):
         self.path = path.rstrip("/")
         self.partition_by = partition_by or []
+        self.format = format
+        self.options = options or {}
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        writer = batch.write.mode("overwrite")
+        writer = batch.write.mode("overwrite").format(self.format).options(**self.options)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.path}/batch_id={int(batch_id)}")
+        writer.save(f"{self.path}/batch_id={int(batch_id)}")
 
     def read_with_batch(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """All stored rows with their ``batch_id``; empty with ``schema`` when nothing was written."""
         full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
         try:
-            return spark.read.schema(full).option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
+            return (spark.read.schema(full).format(self.format).options(**self.options)
+                    .option("basePath", self.path).load(f"{self.path}/batch_id=*"))
         except Exception as err:  # no slot written yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return spark.createDataFrame([], full)
@@ -107,76 +104,6 @@ class JdbcBatchTable:
         return self.read_with_batch(spark, schema).drop("batch_id")
 
 
-class VersionedTable:
-    """A table kept as complete versions plus a commit log.
-
-    Each log entry names a version and the folder holding it: a folder the
-    table wrote under ``root``, or an existing dataset adopted as the first
-    version without copying it.
-    """
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self.log_path = f"{self.root}/_commits"
-        self._known: dict[int, str] | None = None
-
-    def _entries(self, spark: SparkSession) -> dict[int, str]:
-        # The log is read once; later commits by this writer update the copy.
-        if self._known is None:
-            try:
-                log = spark.read.schema(_LOG_SCHEMA).json(self.log_path)
-                self._known = {int(r.version): r.path for r in log.collect()}
-            except Exception as err:
-                if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                    self._known = {}
-                else:
-                    raise
-        return self._known
-
-    def versions(self, spark: SparkSession) -> list[int]:
-        return sorted(self._entries(spark))
-
-    def latest(self, spark: SparkSession, below: int | None = None) -> int | None:
-        found = [v for v in self.versions(spark) if below is None or v < below]
-        return found[-1] if found else None
-
-    def exists(self, spark: SparkSession) -> bool:
-        return self.latest(spark) is not None
-
-    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
-        if version is None:
-            version = self.latest(spark)
-        if version is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        return spark.read.parquet(self._entries(spark)[int(version)])
-
-    def _log(self, spark: SparkSession, version: int, path: str) -> None:
-        spark.createDataFrame([(int(version), path)], _LOG_SCHEMA).coalesce(1) \
-            .write.mode("append").json(self.log_path)
-        self._entries(spark)[int(version)] = path
-
-    def commit(self, df: DataFrame, version: int) -> bool:
-        """Write ``df`` as ``version`` unless that version is already committed."""
-        spark = df.sparkSession
-        if version in self._entries(spark):
-            return False
-        path = f"{self.root}/version={int(version)}"
-        df.write.mode("overwrite").parquet(path)
-        self._log(spark, version, path)
-        return True
-
-    def adopt(self, spark: SparkSession, path: str) -> None:
-        """Use an existing Parquet dataset as version 0 when the table has no version yet."""
-        if not self._entries(spark):
-            self._log(spark, 0, path)
-
-    def ensure(self, initial: Callable[[], DataFrame]) -> None:
-        """Create the table from ``initial()`` only when it has no version yet."""
-        df = initial()
-        if not self.exists(df.sparkSession):
-            self.commit(df, 0)
-
-
 class ChangeLogTable:
     """A keyed table stored as per-batch change slots and merged on read.
 
@@ -185,15 +112,18 @@ class ChangeLogTable:
     of the highest batch. Writes cost what changed, not the table size.
     """
 
-    def __init__(self, path: str, keys: list[str]):
-        self.slots = BatchTable(path)
+    def __init__(self, path: str, keys: list[str], format: str = "parquet", options: dict[str, str] | None = None):
+        self.slots = BatchTable(path, format=format, options=options)
         self.keys = keys
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
         self.slots.write(changed, batch_id)
 
-    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+    def read(self, spark: SparkSession, schema: T.StructType, base: DataFrame | None = None) -> DataFrame:
+        """The newest row of each key; rows of ``base`` are older than any batch."""
         rows = self.slots.read_with_batch(spark, schema)
+        if base is not None:
+            rows = rows.unionByName(base.select(*schema.fieldNames()).withColumn("batch_id", F.lit(-1).cast("long")))
         carried = [f.name for f in schema.fields if f.name not in self.keys]
         packed = F.struct(F.col("batch_id"), *[F.col(c) for c in carried])
         merged = rows.groupBy(*self.keys).agg(F.max(packed).alias("_row"))

@@ -2,16 +2,15 @@
 
 Snapshots keep one state row per symbol with no watermark, so a symbol that
 stops ticking keeps its row, and a late tick can never replace a newer one
-because the state holds the maximum of (time, id) per symbol. The search
-index takes each trigger's changed documents into a ``VersionedTable``
-under version = batch id + 1, built from the newest earlier version, so
-replaying a batch rewrites the same version with the same content. Live
-quotes and bars write each trigger's changed keys to a ``ChangeLogTable``
-slot keyed by the batch id, merged on read.
+because the state holds the maximum of (time, id) per symbol. Each trigger
+writes only the documents, quotes or bars that changed, under its batch id, so
+that a replayed batch replaces itself.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,9 +20,12 @@ from tickyard.operators.latest import latest_rows
 from tickyard.operators.snapshot import snapshot_documents
 from tickyard.operators.ticks import decode_wide_ticks, required_fields
 from tickyard.schemas import TICK_TABLE_COLUMNS, WIDE_COLUMNS
-from tickyard.sources.store import BatchTable, ChangeLogTable, VersionedTable
+from tickyard.sources.search_index import SearchIndex
+from tickyard.sources.store import BatchTable, ChangeLogTable
 from tickyard.streaming.consumers import _trigger
 
+log = logging.getLogger(__name__)
+
 
 def _latest_state(stream: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
     carried = [c for c in columns if c not in keys]
@@ -32,34 +34,6 @@ def _latest_state(stream: DataFrame, keys: list[str], order: list[str], columns:
     return state.select(*[F.col(c) if c in keys else F.col("_winner." + c).alias(c) for c in columns])
 
 
-class KeyedUpsert:
-    """``foreachBatch`` merge of changed keyed rows into a versioned table."""
-
-    def __init__(self, table: VersionedTable, keys: list[str], to_rows=None):
-        self.table = table
-        self.keys = keys
-        self.to_rows = to_rows
-
-    def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        version = int(batch_id) + 1
-        # Update mode without a watermark runs no empty triggers, so every call carries changes.
-        if version in self.table.versions(spark):
-            return
-        rows = self.to_rows(changed) if self.to_rows else changed
-        base = self.table.latest(spark, below=version)
-        if base is None:
-            merged = rows
-        else:
-            # New rows win over current ones per key; the batch is read once.
-            current = self.table.read(spark, base)
-            columns = rows.columns
-            both = current.select(*columns, F.lit(0).alias("_new")).unionByName(
-                rows.select(*columns, F.lit(1).alias("_new")))
-            merged = latest_rows(both, self.keys, [F.col("_new")], columns)
-        self.table.commit(merged, version)
-
-
 def start_latest_quotes(source: DataFrame, snapshot: ChangeLogTable, checkpoint: str,
                         trigger: dict[str, object] | None = None) -> StreamingQuery:
     """Keep the latest valid quote per exact symbol current from a wide message stream.
@@ -75,17 +49,20 @@ def start_latest_quotes(source: DataFrame, snapshot: ChangeLogTable, checkpoint:
     return _trigger(writer, trigger).start()
 
 
-def start_snapshot_index(staged_stream: DataFrame, index: VersionedTable, checkpoint: str,
+def start_snapshot_index(staged_stream: DataFrame, index: SearchIndex, checkpoint: str,
                          trigger: dict[str, object] | None = None) -> StreamingQuery:
     """Keep the latest-tick-per-symbol search index current from a staged tick stream.
 
-    The index must already exist (see ``VersionedTable.ensure``); documents
-    of symbols that never tick stay as they are.
+    Each trigger writes the documents of symbols whose newest tick changed;
+    documents of symbols that never tick stay as they are.
     """
     state = _latest_state(staged_stream, ["symbol"], ["timestamp", "seq"], TICK_TABLE_COLUMNS)
-    upsert = KeyedUpsert(index, ["doc_id"], to_rows=snapshot_documents)
-    writer = state.writeStream.outputMode("update").foreachBatch(upsert) \
-        .option("checkpointLocation", checkpoint)
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        written = index.write(snapshot_documents(changed), batch_id)
+        log.info("batch %d: %d documents written", batch_id, written)
+
+    writer = state.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger or {"processingTime": "30 seconds"}).start()
 
 
