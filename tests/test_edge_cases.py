@@ -362,7 +362,7 @@ def test_export_reads_serving_over_jdbc_with_pushed_filter(spark):
 
 def test_drill_stops_after_a_write_and_resumes_without_duplicates(spark):
     from tickyard.sources.store import BatchTable
-    from tickyard.sources.topic import file_topic_source, land_messages
+    from tickyard.sources.topic import file_topic_source, land_in_steps
     from tickyard.streaming.consumers import WideBatchStager, start_wide_consumer
     from tickyard.streaming.drills import crash_after, run_until_stopped
 
@@ -370,13 +370,13 @@ def test_drill_stops_after_a_write_and_resumes_without_duplicates(spark):
     msgs = messages(spark, values)
     topic, staging = scratch_path(spark, "drill-topic"), BatchTable(scratch_path(spark, "drill-staging"))
     checkpoint = scratch_path(spark, "drill-ckpt")
-    land_messages(msgs.where("msg_id < 20"), topic, 2, files_per_chunk=1)
+    land_in_steps(msgs.where("msg_id < 20"), topic, 2)
     stager = WideBatchStager(staging, on_written=crash_after(1))
 
     def start():
         return start_wide_consumer(file_topic_source(spark, topic, 1), stager, checkpoint)
     assert run_until_stopped(start)            # stopped right after batch 1 was written
-    land_messages(msgs.where("msg_id >= 20"), topic, 2, files_per_chunk=1)
+    land_in_steps(msgs.where("msg_id >= 20"), topic, 2)
     assert not run_until_stopped(start)        # resumes: replays batch 1, then the backlog
     rows = staging.read_with_batch(spark, TICK_TABLE_SCHEMA).collect()
     assert sorted(r.seq for r in rows) == list(range(40))

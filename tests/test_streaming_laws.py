@@ -12,7 +12,7 @@ from tickyard.session import scratch_path
 from tickyard.sources.search_index import SearchIndex
 from tickyard.sources.store import BatchTable
 from tickyard.sources.tables import read_table, table_path
-from tickyard.sources.topic import file_topic_source, land_messages, land_rows
+from tickyard.sources.topic import file_topic_source, land_in_steps
 from tickyard.streaming.consumers import WideBatchStager, start_wide_consumer
 from tickyard.streaming.stateful import start_snapshot_index
 
@@ -27,7 +27,7 @@ def test_snapshot_stream_is_order_and_split_free(spark, odd, chunks, descending)
     staged = read_table(spark, odd, "staged_ticks")
     landing = scratch_path(spark, "staged-landing")
     order = staged.withColumn("_arrival", -F.col("seq") if descending else F.col("seq"))
-    land_rows(order, landing, chunks, "_arrival", files_per_chunk=1)
+    land_in_steps(order, landing, chunks, "_arrival")
     index = SearchIndex("stocks", scratch_path(spark, "index"), existing=table_path(odd, "index_documents"))
     stream = file_topic_source(spark, landing, 1, schema=TICK_TABLE_SCHEMA)
     start_snapshot_index(stream, index, scratch_path(spark, "ckpt"), {"availableNow": True}).awaitTermination()
@@ -42,7 +42,7 @@ def test_snapshot_stream_is_order_and_split_free(spark, odd, chunks, descending)
 def test_staging_is_split_free(spark, odd, chunks):
     messages = read_table(spark, odd, "tick_messages")
     topic = scratch_path(spark, "topic")
-    land_messages(messages, topic, chunks, files_per_chunk=1)
+    land_in_steps(messages, topic, chunks)
     staging = BatchTable(scratch_path(spark, "staging"))
     start_wide_consumer(file_topic_source(spark, topic, 1), WideBatchStager(staging),
                         scratch_path(spark, "ckpt")).awaitTermination()

@@ -139,11 +139,15 @@ def symbol_text_variants(staged: DataFrame, universe: DataFrame) -> DataFrame:
     return out.select("symbol", "cleaned", "rows", F.coalesce(F.col("known"), F.lit(False)).alias("known"))
 
 
-def enrich_with_master(ticks: DataFrame, master: DataFrame) -> DataFrame:
-    """Every tick plus listing attributes of its exact symbol's lowest-ord master row."""
+def with_listing(ticks: DataFrame, master: DataFrame) -> DataFrame:
+    """Add to every tick, of a table or a stream, the listing attributes of its exact symbol's lowest-ord master row."""
     dim = master_by_symbol(master).select("symbol", *LISTING_COLUMNS[1:])
-    dim = bounded_broadcast(dim, MASTER_BROADCAST_ROWS)
-    return ticks.join(dim, "symbol", "left").select(*TICK_TABLE_COLUMNS, *LISTING_COLUMNS[1:])
+    return ticks.join(bounded_broadcast(dim, MASTER_BROADCAST_ROWS), "symbol", "left")
+
+
+def enrich_with_master(ticks: DataFrame, master: DataFrame) -> DataFrame:
+    """Staged or served ticks with their listing attributes."""
+    return with_listing(ticks, master).select(*TICK_TABLE_COLUMNS, *LISTING_COLUMNS[1:])
 
 
 def finite_volume() -> Column:

@@ -17,14 +17,13 @@ from tickyard.schemas import TICK_TABLE_COLUMNS
 from tickyard.sources.topic import land_messages
 
 
-def landing_publisher(path: str, chunks: int = 1, files_per_chunk: int | None = None
-                      ) -> Callable[[DataFrame], None]:
+def landing_publisher(path: str) -> Callable[[DataFrame], None]:
     """Publish ``(seq, value)`` messages to a landing folder; the poll seq is the landing id."""
     def publish(messages: DataFrame) -> None:
         landed = messages.select(
             F.col("seq").alias("msg_id"), F.lit(0).alias("kafka_partition"), F.col("seq").alias("kafka_offset"),
             F.timestamp_millis(F.col("timestamp")).alias("arrived_at"), "value")
-        land_messages(landed, path, chunks, files_per_chunk=files_per_chunk)
+        land_messages(landed, path)
     return publish
 
 

@@ -28,11 +28,13 @@ class BatchTable:
         self.format = format
         self.options = options or {}
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def write(self, batch: DataFrame, batch_id: int) -> bool:
+        """Store a batch; false when it was stored before and is left as it is."""
         writer = batch.write.mode("overwrite").format(self.format).options(**self.options)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.save(f"{self.path}/batch_id={int(batch_id)}")
+        return True
 
     def read_with_batch(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """All stored rows with their ``batch_id``; empty with ``schema`` when nothing was written."""
@@ -76,17 +78,18 @@ class JdbcBatchTable:
                 return None
             raise
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def write(self, batch: DataFrame, batch_id: int) -> bool:
         spark = batch.sparkSession
         ledger = self._ledger(spark)
         if ledger is not None and ledger.where(F.col("batch_id") == F.lit(int(batch_id))).limit(1).count():
-            return
+            return False
         attempt = uuid.uuid4().hex
         (batch.withColumn("_batch_id", F.lit(int(batch_id)).cast("long"))
               .withColumn("_attempt", F.lit(attempt))
               .write.jdbc(self.url, self.table, mode="append", properties=self.properties))
         entry = spark.createDataFrame([(int(batch_id), attempt)], "batch_id long, attempt string")
         entry.write.jdbc(self.url, self.ledger, mode="append", properties=self.properties)
+        return True
 
     def read_with_batch(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])

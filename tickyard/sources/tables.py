@@ -20,6 +20,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_stream_path(root: str, name: str) -> str:
+    """The table's path for a stream: as a pattern, which Spark takes for a single file as well as for a folder."""
+    return f"{root.rstrip('/')}/{{{name}}}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from the folder ``root``."""
     return spark.read.parquet(table_path(root, name))

@@ -3,7 +3,7 @@
 Both forms expose the columns of ``MESSAGE_SCHEMA``. On Kafka the landing id
 is derived from (partition, offset), which is the broker's own order; offline,
 a landing folder holds Parquet files of landed messages and is read as a file
-stream, one or more files per micro-batch.
+stream, with micro-batches sized by the files' bytes.
 """
 
 from __future__ import annotations
@@ -35,13 +35,18 @@ def kafka_source(spark: SparkSession, bootstrap_servers: str, topic: str,
     )
 
 
-def file_topic_source(spark: SparkSession, path: str, files_per_trigger: int | None = 1,
-                      schema=MESSAGE_SCHEMA) -> DataFrame:
-    """Read a landing folder of Parquet files as a stream, oldest files first."""
-    reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.parquet(path)
+BYTES_PER_TRIGGER = 1 << 30
+
+
+def file_topic_source(spark: SparkSession, path: str, files_per_trigger: int | None = None, schema=MESSAGE_SCHEMA,
+                      bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
+    """Read landed Parquet files as a stream, oldest files first.
+
+    A micro-batch takes files of about ``bytes_per_trigger`` together, one at
+    least, or ``files_per_trigger`` files where that is given.
+    """
+    limit = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {"maxBytesPerTrigger": bytes_per_trigger}
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
 def kafka_sink(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
@@ -51,47 +56,22 @@ def kafka_sink(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
      .option("topic", topic).save())
 
 
-def land_messages(messages: DataFrame, path: str, chunks: int = 1,
-                  order_col: str = "msg_id", files_per_chunk: int | None = None) -> None:
-    """Append topic messages (``MESSAGE_SCHEMA`` columns) to a landing folder."""
-    cols = [f.name for f in MESSAGE_SCHEMA.fields]
-    prepared = messages
-    for c in cols:
-        if c not in prepared.columns:
-            prepared = prepared.withColumn(c, F.lit(None).cast(MESSAGE_SCHEMA[c].dataType))
-    land_rows(prepared.select(*cols), path, chunks, order_col, files_per_chunk)
+def land_messages(messages: DataFrame, path: str) -> None:
+    """Append topic messages to a landing folder; columns of ``MESSAGE_SCHEMA`` that they lack are null."""
+    columns = [F.col(f.name) if f.name in messages.columns else F.lit(None).cast(f.dataType).alias(f.name)
+               for f in MESSAGE_SCHEMA.fields]
+    messages.select(*columns).write.mode("append").parquet(path)
 
 
-def land_rows(rows: DataFrame, path: str, chunks: int = 1, order_col: str = "msg_id",
-              files_per_chunk: int | None = None) -> None:
-    """Append rows to a landing folder in ``chunks`` arrival-ordered writes.
+def land_in_steps(rows: DataFrame, path: str, steps: int, order_col: str = "msg_id") -> None:
+    """Append rows in ``steps`` writes of one file each, in the order of ``order_col``.
 
-    Each chunk holds a contiguous range of ``order_col`` and is written by its
-    own job, so a file stream over the folder sees the chunks in arrival
-    order; with ``files_per_chunk`` files per chunk, a stream reading that
-    many files per trigger takes one chunk per micro-batch. The ranges come
-    from the data's own quantiles, so chunks are balanced however the ids
-    are spread.
+    A stream that takes one file per trigger then sees them as they arrived.
     """
-    prepared = rows
-
-    def write(chunk: DataFrame) -> None:
-        if files_per_chunk:
-            chunk = chunk.repartitionByRange(files_per_chunk, order_col)
-        chunk.write.mode("append").parquet(path)
-
-    if chunks <= 1:
-        write(prepared)
-        return
-    probs = [i / chunks for i in range(1, chunks)]
-    bounds = sorted(set(prepared.approxQuantile(order_col, probs, 0.001)))
-    edges = [None] + bounds + [None]
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col(order_col) > F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col(order_col) <= F.lit(hi))
-        if lo is None:
-            cond = cond | F.col(order_col).isNull()
-        write(prepared.where(cond))
+    bounds = rows.approxQuantile(order_col, [i / steps for i in range(1, steps)], 0.001) if steps > 1 else []
+    edges = [None, *sorted(set(bounds)), None]
+    for low, high in zip(edges[:-1], edges[1:], strict=True):
+        above = F.lit(True) if low is None else F.col(order_col) > F.lit(low)
+        below = F.lit(True) if high is None else F.col(order_col) <= F.lit(high)
+        part = above & below | F.col(order_col).isNull() if low is None else above & below
+        rows.where(part).coalesce(1).write.mode("append").parquet(path)

@@ -8,9 +8,8 @@ instead of being staged twice, and a failed write fails the query. Progress
 lives in the checkpoint folder, which is never deleted: a restart resumes
 from the recorded offsets and works through the backlog.
 
-The slim consumer fans one decoded stream out to two sinks, each its own
-query with its own checkpoint: a search-index sink (an exactly-once file
-sink offline) and a table sink.
+The slim topic goes to two sinks, each its own query with its own checkpoint:
+a search index (an exactly-once file sink offline) and a table.
 """
 
 from __future__ import annotations
@@ -18,11 +17,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Observation, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickyard.operators.ticks import batch_preview, decode_slim_ticks, decode_wide_ticks, is_valid_tick, \
     quarantine_rows
+from tickyard.operators.universe import with_listing
 from tickyard.schemas import SLIM_COLUMNS, WIDE_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -37,31 +37,33 @@ def _trigger(writer, trigger: dict[str, object] | None):
 class WideBatchStager:
     """``foreachBatch`` handler of the wide consumer.
 
-    Each batch is persisted once and then counted, written, optionally
-    quarantined and previewed, so the topic is read once per batch.
+    Each batch is persisted once and then written, optionally quarantined and
+    previewed, so the topic is read once per batch; the write itself counts
+    the rows. ``more`` names columns that are staged beside the wide fields.
     """
 
     def __init__(self, staging, quarantine=None, preview: Callable[[DataFrame], None] | None = None,
                  report: Callable[[str], None] = log.info,
-                 on_written: Callable[[int], None] | None = None):
+                 on_written: Callable[[int], None] | None = None, more: list[str] | None = None):
         self.staging = staging
         self.quarantine = quarantine
         self.preview = preview
         self.report = report
         self.on_written = on_written
+        self.more = more or []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            valid = batch.where(is_valid_tick()).select(F.col("msg_id").alias("seq"), *WIDE_COLUMNS)
-            rows = valid.count()
+            valid = batch.where(is_valid_tick()).select(F.col("msg_id").alias("seq"), *WIDE_COLUMNS, *self.more)
             if self.quarantine is not None:
                 self.quarantine.write(quarantine_rows(batch), batch_id)
-            if rows == 0:
+            if valid.isEmpty():
                 self.report(f"batch {batch_id}: empty, skipped")
                 return
-            self.report(f"batch {batch_id}: {rows} rows staged")
-            self.staging.write(valid, batch_id)
+            counts = Observation()
+            if self.staging.write(valid.observe(counts, F.count(F.lit(1)).alias("rows")), batch_id):
+                self.report(f"batch {batch_id}: {counts.get['rows']} rows staged")
             if self.on_written is not None:
                 self.on_written(batch_id)
             if self.preview is not None:
@@ -76,9 +78,16 @@ def show_preview(rows: DataFrame) -> None:
 
 
 def start_wide_consumer(source: DataFrame, stager: WideBatchStager, checkpoint: str,
-                        trigger: dict[str, object] | None = None, name: str | None = None) -> StreamingQuery:
-    """Start the wide consumer on a stream of landed messages."""
+                        trigger: dict[str, object] | None = None, name: str | None = None,
+                        master: DataFrame | None = None) -> StreamingQuery:
+    """Start the wide consumer on a stream of landed messages.
+
+    With a symbol ``master`` each tick gets the listing columns of its exact
+    symbol before it is staged, or nulls; the stager's ``more`` names them.
+    """
     decoded = decode_wide_ticks(source, MESSAGE_KEEP)
+    if master is not None:
+        decoded = with_listing(decoded, master)
     writer = decoded.writeStream.outputMode("append").foreachBatch(stager) \
         .option("checkpointLocation", checkpoint)
     if name:
@@ -99,30 +108,38 @@ class SlimTableSink:
             self.on_written(batch_id)
 
 
-def start_slim_fan_out(source: DataFrame, index_path: str, index_checkpoint: str,
-                       table_sink: SlimTableSink, table_checkpoint: str,
-                       trigger: dict[str, object] | None = None,
-                       index_format: str = "json", index_options: dict[str, str] | None = None
-                       ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start both slim sinks as independent queries; nothing is filtered."""
-    decoded = decode_slim_ticks(source, []).select(*SLIM_COLUMNS)
-    index_writer = decoded.writeStream.outputMode("append").format(index_format) \
-        .option("checkpointLocation", index_checkpoint)
-    for key, value in (index_options or {}).items():
-        index_writer = index_writer.option(key, value)
-    index_query = _trigger(index_writer, trigger).start(index_path)
-    table_query = _trigger(decoded.writeStream.outputMode("append").foreachBatch(table_sink)
-                           .option("checkpointLocation", table_checkpoint), trigger).start()
-    return index_query, table_query
-
-
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query and raise the first failure, so no sink fails silently."""
-    errors = []
-    for q in queries:
-        try:
-            q.awaitTermination()
-        except Exception as err:  # keep waiting on the others, then surface it
-            errors.append(err)
-    if errors:
-        raise errors[0]
+def start_slim_index(source: DataFrame, path: str | None, checkpoint: str, trigger: dict[str, object] | None = None,
+                     format: str = "json", options: dict[str, str] | None = None, name: str | None = None) -> StreamingQuery:
+    """Append every decoded slim row to a search index, or to files at ``path``; nothing is filtered."""
+    writer = decode_slim_ticks(source, []).select(*SLIM_COLUMNS).writeStream.outputMode("append").format(format) \
+        .options(**(options or {})).option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    return _trigger(writer, trigger).start(path)
+
+
+def start_slim_table(source: DataFrame, sink: SlimTableSink, checkpoint: str,
+                     trigger: dict[str, object] | None = None) -> StreamingQuery:
+    """Append every decoded slim row to a table; nothing is filtered."""
+    writer = decode_slim_ticks(source, []).select(*SLIM_COLUMNS).writeStream.outputMode("append").foreachBatch(sink) \
+        .option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
+def run_together(starts: list[Callable[[], StreamingQuery]], look_every: float = 1.0) -> None:
+    """Start queries side by side and wait until all end.
+
+    When one cannot start or fails, the others are stopped and its error is
+    raised, so no sink falls behind unseen.
+    """
+    queries: list[StreamingQuery] = []
+    try:
+        for start in starts:
+            queries.append(start())
+        waiting = list(queries)
+        while waiting:
+            # Waiting on a failed query raises its error.
+            waiting = [q for q in waiting if not q.awaitTermination(look_every)]
+    finally:
+        for query in queries:
+            query.stop()

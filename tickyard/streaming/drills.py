@@ -1,19 +1,20 @@
 """Recovery drills: stop consumers mid-stream and resume them on their checkpoints.
 
-A drill lands part of a topic, runs the consumer until a chosen micro-batch
+A drill lands part of a topic and runs the consumer until a chosen micro-batch
 has been written but not yet committed (the handler raises right after the
-write, as a crash at that point would), lands the rest of the topic while
-the consumer is down, then restarts it on the same checkpoint and lets it
-finish. The staging slots keyed by batch id make the replayed batch land in
-the same slot, so the result must equal one uninterrupted run.
+write, as a crash at that point would), or until one has been committed. The
+rest of the topic lands while the consumer is down; then it is restarted on the
+same checkpoint and finishes. The result must equal one uninterrupted run.
 """
 
 from __future__ import annotations
 
+import threading
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 
 class StopAfterWrite(RuntimeError):
@@ -43,19 +44,40 @@ def run_until_stopped(start: Callable[[], StreamingQuery]) -> bool:
         raise
 
 
-def resume_drill(land: Callable[[DataFrame, int], None], first_part: DataFrame, backlog: DataFrame,
-                 starts: list[Callable[[], StreamingQuery]]) -> None:
-    """Land ``first_part``, run every query until it stops or drains, land ``backlog``, resume all.
+class BatchWatch(StreamingQueryListener):
+    """Tells when the query named ``name`` has committed micro-batch ``batch_id``."""
 
-    Each entry of ``starts`` starts one query on its own checkpoint; the same
-    callables are used again to resume, so each query picks up its own
-    recorded offsets.
+    def __init__(self, name: str, batch_id: int) -> None:
+        self.name, self.batch_id, self.reached = name, batch_id, threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        if event.progress.name == self.name and event.progress.batchId >= self.batch_id:
+            self.reached.set()
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
+def stop_after_batch(spark: SparkSession, start: Callable[[str], StreamingQuery], batch_id: int = 0) -> None:
+    """Run a query, which ``start`` starts under a given name, and stop it once a micro-batch is committed.
+
+    It suits sinks without a handler that could fail. With a trigger that
+    waits long between batches, no further one has begun by then.
     """
-    land(first_part, 2)
-    for start in starts:
-        run_until_stopped(start)
-    land(backlog, 2)
-    for start in starts:
-        if run_until_stopped(start):
-            # A hook that fires again is a drill bug; finish the query regardless.
-            run_until_stopped(start)
+    name = f"drill-{uuid.uuid4().hex[:8]}"
+    watch = BatchWatch(name, batch_id)
+    spark.streams.addListener(watch)
+    try:
+        query = start(name)
+        while not watch.reached.wait(0.2):
+            if query.awaitTermination(0.1):  # raises when it failed
+                return
+        query.stop()
+    finally:
+        spark.streams.removeListener(watch)

@@ -11,17 +11,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickyard.functions.json_codec import is_special
-from tickyard.functions.timeparts import utc_day
-from tickyard.operators.latest import latest_rows
 from tickyard.operators.snapshot import snapshot_documents
 from tickyard.operators.ticks import decode_wide_ticks, required_fields
 from tickyard.schemas import TICK_TABLE_COLUMNS, WIDE_COLUMNS
 from tickyard.sources.search_index import SearchIndex
-from tickyard.sources.store import BatchTable, ChangeLogTable
+from tickyard.sources.store import ChangeLogTable
 from tickyard.streaming.consumers import _trigger
 
 log = logging.getLogger(__name__)
@@ -111,46 +109,16 @@ def start_watermarked_bars(source: DataFrame, path: str, checkpoint: str, width:
 DEDUP_COLUMNS = ["msg_id"] + WIDE_COLUMNS
 
 
-def dedup_staging(path: str) -> BatchTable:
-    """Staging slots for first arrivals, partitioned by the UTC month of the tick."""
-    return BatchTable(path, partition_by=["month"])
-
-
-class FirstArrivalStager:
-    """``foreachBatch`` handler that stages only the first arrival of each (symbol, timestamp).
+def start_streaming_dedup(source: DataFrame, staging: ChangeLogTable, checkpoint: str,
+                          trigger: dict[str, object] | None = None) -> StreamingQuery:
+    """Stage one row for every (symbol, timestamp) of a wide message stream: that with the lowest landing id.
 
-    Within a batch the lowest msg_id of a pair wins; pairs already staged by
-    an earlier batch are dropped. Seen pairs are the staged rows themselves,
-    read from slots of earlier batches only (so a replayed batch decides
-    exactly as it did the first time) and only for the UTC months the batch
-    touches, so the lookup reads a few month partitions, not the history.
+    The state holds each pair's row so far, so one with a lower id that lands
+    in a later micro-batch still takes its place. ``staging`` is keyed by both.
     """
-
-    def __init__(self, staging: BatchTable):
-        self.staging = staging
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        month = F.trunc(utc_day(F.col("timestamp")), "month")
-        firsts = latest_rows(batch, ["symbol", "timestamp"], [-F.col("msg_id")], DEDUP_COLUMNS) \
-            .withColumn("month", month).persist()
-        try:
-            months = [r.month for r in firsts.select("month").distinct().collect()]  # bounded by the calendar
-            schema = T.StructType([batch.schema[c] for c in DEDUP_COLUMNS] + [T.StructField("month", T.DateType())])
-            seen = self.staging.read_with_batch(spark, schema) \
-                .where((F.col("batch_id") < F.lit(int(batch_id))) & F.col("month").isin(months)) \
-                .select("symbol", "timestamp")
-            fresh = firsts.join(seen, ["symbol", "timestamp"], "left_anti")
-            # One writer per month touched, so a batch adds one file per month partition.
-            self.staging.write(fresh.select(*DEDUP_COLUMNS, "month").repartition(F.col("month")), batch_id)
-        finally:
-            firsts.unpersist()
-
-
-def start_streaming_dedup(source: DataFrame, staging: BatchTable, checkpoint: str,
-                          trigger: dict[str, object] | None = None) -> StreamingQuery:
-    """Stage the first arrival of every (symbol, timestamp) from a wide message stream."""
     decoded = required_fields(decode_wide_ticks(source, ["msg_id"]))
-    writer = decoded.writeStream.outputMode("append").foreachBatch(FirstArrivalStager(staging)) \
-        .option("checkpointLocation", checkpoint)
+    carried = [c for c in DEDUP_COLUMNS if c not in staging.keys]
+    first = decoded.groupBy(*staging.keys).agg(F.min(F.struct(*carried)).alias("_first"))
+    rows = first.select(*[F.col(c) if c in staging.keys else F.col("_first." + c).alias(c) for c in DEDUP_COLUMNS])
+    writer = rows.writeStream.outputMode("update").foreachBatch(staging.write).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
