@@ -4,10 +4,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.rows import ODD_TEXTS, sentence
-from tickyard.llm.chains import marginals, token_marginals
-from tickyard.llm.secrets import find_secrets, mask_secrets, train_secret_tagger
+from tickyard.llm.chains import best_tags, marginals, token_marginals, token_tags
+from tickyard.llm.secrets import N_FEATURES, SecretTagger, Tokens, find_secrets, mask_secrets, train_secret_tagger
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -69,6 +70,30 @@ def test_marginals_of_chains_of_any_size():
     assert token_marginals(scores[:0], moves, sizes[:0])[0].shape == (0, 3)
 
 
+def test_tags_of_chains_of_any_size():
+    rng = np.random.default_rng(2)
+    sizes = rng.integers(1, 20, 50)
+    scores, moves = rng.normal(size=(sizes.sum(), 3)).astype(np.float32), rng.normal(size=(3, 3))
+    wanted = [best_tags(own[None], moves, np.array([len(own)]))[0] for own in np.split(scores, np.cumsum(sizes)[:-1])]
+    assert (token_tags(scores, moves, sizes, cells=40) == np.concatenate(wanted)).all()
+    assert len(token_tags(scores[:0], moves, sizes[:0])) == 0
+
+
+def test_neighbouring_texts_do_not_matter():
+    """Any weights tag a text alike alone, in a batch and in another order."""
+    rng = np.random.default_rng(3)
+    model = SecretTagger(rng.normal(size=(N_FEATURES, 3)).astype(np.float32), rng.normal(size=(3, 3)))
+    texts = [t or "" for _, t in rows()]
+
+    def tagged(own):
+        found = model.tagged(Tokens.of(pa.array(own)))
+        return [found.get(i, []) for i in range(len(own))]
+
+    together = tagged(texts)
+    assert sum(map(len, together)) > 1000
+    assert together == tagged(texts[::-1])[::-1] == [tagged([t])[0] for t in texts]
+
+
 def test_lines_without_tokens_train_a_tagger(spark):
     df = spark.createDataFrame([("!!!",), ("...\n???",)], "text string")
     assert [r.secrets for r in find_secrets(df, train_secret_tagger(df, steps=2)).collect()] == [[], []]

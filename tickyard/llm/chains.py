@@ -71,6 +71,25 @@ def best_tags(scores: np.ndarray, moves: np.ndarray, sizes: np.ndarray) -> np.nd
     return out
 
 
+def token_tags(scores: np.ndarray, moves: np.ndarray, sizes: np.ndarray, cells: int = 1 << 18) -> np.ndarray:
+    """As ``best_tags``, for chains that follow each other without padding: ``scores`` is (token, tag).
+
+    Chains within a factor of two in size are padded together, in blocks of at most ``cells`` places.
+    """
+    out, first = np.zeros(len(scores), np.int8), np.cumsum(sizes) - sizes
+    widths = 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
+    for width in np.unique(widths).tolist():
+        alike = np.flatnonzero(widths == width)
+        for at in range(0, len(alike), max(1, cells // width)):
+            chains = alike[at:at + max(1, cells // width)]
+            inside = np.arange(width) < sizes[chains][:, None]
+            tokens = (first[chains][:, None] + np.arange(width))[inside]
+            padded = np.zeros((*inside.shape, scores.shape[1]), np.float32)
+            padded[inside] = scores[tokens]
+            out[tokens] = best_tags(padded, moves, sizes[chains])[inside]
+    return out
+
+
 def gold_moves(tags: np.ndarray, sizes: np.ndarray, n_tags: int) -> np.ndarray:
     """How often each move occurs in given tags."""
     live = np.arange(1, tags.shape[1]) < sizes[:, None]

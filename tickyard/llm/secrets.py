@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickyard.llm.chains import best_tags, token_marginals
+from tickyard.llm.chains import token_marginals, token_tags
 from tickyard.llm.samples import sample_values
 from tickyard.llm.spans import SPAN_FIELD, Span, add_apart, digest_columns, in_order, span_column
 from tickyard.llm.words import CHUNK_BYTES, add_columns, byte_runs, running_hash, slice_hash, text_bytes
@@ -64,9 +64,7 @@ class Tokens:
     end: np.ndarray
     text: np.ndarray
     features: np.ndarray  # (feature kind, token)
-    chain: np.ndarray  # chain of each token
-    place: np.ndarray  # place in its chain
-    sizes: np.ndarray
+    sizes: np.ndarray  # of the chains
 
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
@@ -91,12 +89,19 @@ class Tokens:
         form = ((shape * 4 + share) * 3 + case) * 2 + (hexes == size)
         words = slice_hash(running_hash(_FOLD[data]), start, end) >> np.uint64(64 - WORD_BITS)
         words = words.astype(np.int64)
-        last = np.where(np.arange(n) > 0, np.roll(words, 1), 0)
-        second = np.where(np.arange(n) > 1, np.roll(words, 2), 0)
+
+        def beside(values: np.ndarray, step: int, none: int) -> np.ndarray:
+            """The value of the token ``step`` places on, or ``none`` where that is in another text."""
+            out, at = np.full(n, none, np.int64), np.arange(max(0, -step), min(n, n - step))
+            same = at[text[at] == text[at + step]]
+            out[same] = values[same + step]
+            return out
+
         joint = sets * 2 + quotes
         file = np.minimum(7, 40 * within(_SETS | _DIGIT, bounds[:-1], bounds[1:]) // np.maximum(1, np.diff(bounds)))
-        columns = [(form, 256), (joint, 4), (last, 1 << WORD_BITS), (second, 1 << WORD_BITS), (form * 4 + joint, 1024),
-                   (np.roll(form, 1) if n else form, 256), (np.roll(form, -1) if n else form, 256), (file[text], 8)]
+        columns = [(form, 256), (joint, 4), (beside(words, -1, 0), 1 << WORD_BITS),
+                   (beside(words, -2, 0), 1 << WORD_BITS), (form * 4 + joint, 1024),
+                   (beside(form, -1, 255), 256), (beside(form, 1, 255), 256), (file[text], 8)]
         offsets = np.cumsum([0, *(c[1] for c in columns)])
         features = np.stack([c[0] + o for c, o in zip(columns, offsets, strict=False)])
 
@@ -105,7 +110,7 @@ class Tokens:
         nth = np.arange(n) - np.repeat(first, np.diff(first, append=n))
         heads = np.flatnonzero(nth % CHAIN == 0)
         sizes = np.diff(heads, append=n)
-        return cls(data, bounds, start, end, text, features, np.repeat(np.arange(len(heads)), sizes), nth % CHAIN, sizes)
+        return cls(data, bounds, start, end, text, features, sizes)
 
 
 N_FEATURES = 256 + 4 + 2 * (1 << WORD_BITS) + 1024 + 256 + 256 + 8
@@ -124,17 +129,12 @@ class SecretTagger:
             out = out + self.weights[column]
         return out
 
-    def scores(self, tokens: Tokens) -> np.ndarray:
-        out = np.zeros((len(tokens.sizes), CHAIN, 3), np.float32)
-        out[tokens.chain, tokens.place] = self.token_scores(tokens.features)
-        return out
-
     def tagged(self, tokens: Tokens) -> dict[int, list[tuple[int, int]]]:
         """Byte ranges of the secrets of each text that has any."""
         found: dict[int, list[tuple[int, int]]] = {}
         if not len(tokens.sizes):
             return found
-        tags = best_tags(self.scores(tokens), self.moves, tokens.sizes)[tokens.chain, tokens.place]
+        tags = token_tags(self.token_scores(tokens.features), self.moves, tokens.sizes)
         open_end = -1
         for i in np.flatnonzero(tags).tolist():
             own = found.setdefault(int(tokens.text[i]), [])
