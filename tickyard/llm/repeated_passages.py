@@ -1,7 +1,7 @@
 """Remove passages of twenty words or more that an earlier place in the corpus already has.
 
 Every run of twenty words has an anchor, its smallest five-word hash, so equal runs have equal anchors. Only runs
-whose anchor recurs can be repeated. They are dealt to shards by anchor; each shard confirms the phrases that occur
+whose anchor recurs can be repeated; a bitmap of fixed size tells which to cut out of their texts. They are dealt to shards by anchor; each shard confirms the phrases that occur
 again, compiles them into an Aho-Corasick automaton over words, and streams its texts' passages through it to locate
 every occurrence. Passages with an anchor too frequent for one shard are matched by grouped aggregation instead.
 """
@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.llm.words import Words, add_columns, mix, repeated, running_hash, slice_hash, text_chunks
-from tickyard.session import materialize
+from tickyard.session import materialize, scratch_path
 
 PHRASE = 20
 ANCHOR = 5
 LONGEST = 64  # phrases of one passage row
 SHARD_PASSAGES = 10_000
 FREQUENT = 10_000  # passages with one anchor from which they are matched by aggregation
+MARK_BITS = 27  # of the bitmap of recurring anchors
 
 
 def _anchors(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -49,35 +50,58 @@ def _anchors(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return begin[first], np.diff(first, append=len(begin)), anchor, 1 + twice
 
 
-def _passages(rows: DataFrame) -> DataFrame:
-    """(place, row, anchor, times, start, phrases) of every passage of every text."""
+def _anchor_counts(texts: DataFrame) -> DataFrame:
+    """(anchor, n) of anchors that recur, with the number of their passages."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_chunks(batches, "text"):
+            _, _, anchor, times = _anchors(Words.of(batch.column("text")))
+            own, of = np.unique(anchor, return_inverse=True)
+            n = np.bincount(of, times, len(own)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(n)], ["anchor", "n"])
+
+    return texts.select("text").mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(
+        F.sum("n").alias("n")).where("n > 1")
+
+
+def _marks(anchors: DataFrame) -> np.ndarray:
+    """A bitmap of 2**MARK_BITS places with those of the given anchors set; others may share their places."""
+    place = F.col("anchor").bitwiseAND((1 << MARK_BITS) - 1)
+    bit = F.expr("shiftleft(1L, CAST(anchor & 63 AS INT))")
+    found = anchors.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out = np.zeros(1 << MARK_BITS - 6, np.int64)
+    out[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+    return out.view(np.uint64)
+
+
+def _marked(anchor: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    place = anchor & np.uint64((1 << MARK_BITS) - 1)
+    return (marks[place >> np.uint64(6)] >> (anchor & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _passages(texts: DataFrame, recurring: np.ndarray, frequent: np.ndarray) -> DataFrame:
+    """The passages with marked anchors, cut out of their texts.
+
+    An anchor that is marked by accident costs space only, as phrases are compared whole.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((recurring, frequent))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, "text"):
             words = Words.of(batch.column("text"))
-            begin, phrases, anchor, times = _anchors(words)
-            of = words.text[begin]
+            begin, phrases, anchor, _ = _anchors(words)
+            chosen = _marked(anchor, shared.value[0])
+            begin, phrases, anchor = begin[chosen], phrases[chosen], anchor[chosen]
+            of, raw = words.text[begin], words.data.tobytes()
+            a, b = words.start[begin].tolist(), words.end[begin + phrases + PHRASE - 2].tolist()
             yield pa.RecordBatch.from_arrays(
                 [batch.column("place").take(pa.array(of)), batch.column("row").take(pa.array(of)),
-                 pa.array(anchor.view(np.int64)), pa.array(times), pa.array((begin - words.first[of]).astype(np.int32)),
-                 pa.array(phrases.astype(np.int32))], ["place", "row", "anchor", "times", "start", "phrases"])
+                 pa.array(anchor.view(np.int64)), pa.array(_marked(anchor, shared.value[1])),
+                 pa.array((begin - words.first[of]).astype(np.int32)),
+                 pa.array([raw[x:y] for x, y in zip(a, b, strict=True)], pa.binary())],
+                ["place", "row", "anchor", "frequent", "start", "words"])
 
-    return rows.mapInArrow(cut, "place long, row long, anchor long, times long, start int, phrases int")
-
-
-def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of each listed passage, cut out of its text."""
-    for batch in text_chunks(batches, "text"):
-        words = Words.of(batch.column("text"))
-        lists = batch.column("passages")
-        flat, of = lists.flatten(), np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
-        start, phrases = flat.field("start").to_numpy(), flat.field("phrases").to_numpy()
-        first = words.first[of] + start
-        a, b = words.start[first].tolist(), words.end[first + phrases + PHRASE - 2].tolist()
-        raw = words.data.tobytes()
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("place").take(pa.array(of)), batch.column("row").take(pa.array(of)), flat.field("anchor"),
-             flat.field("frequent"), flat.field("start"), pa.array([raw[x:y] for x, y in zip(a, b, strict=True)], pa.binary())],
-            ["place", "row", "anchor", "frequent", "start", "words"])
+    return texts.select("place", "row", "text").mapInArrow(
+        cut, "place long, row long, anchor long, frequent boolean, start int, words binary")
 
 
 def locate_repeats(passages: pa.Table) -> pa.Table:
@@ -147,14 +171,11 @@ def remove_repeats(df: DataFrame, id: str, text: str = "text", digests: bool = F
     place = F.coalesce(F.col(id).cast("long"), F.lit((1 << 63) - 1))
     texts = df.select(F.col(id).alias("id"), place.alias("place"), F.xxhash64(id, text).alias("row"),
                       F.col(text).alias("text"))
-    passages = _passages(texts.select("place", "row", "text"))
-    anchors = materialize(passages.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1"))
+    anchors = materialize(_anchor_counts(texts))
     total = anchors.where(F.col("n") < FREQUENT).agg(F.sum("n")).first()[0] or 0
-    listed = passages.join(anchors, "anchor").groupBy("row").agg(F.collect_set(F.struct(
-        "anchor", (F.col("n") >= FREQUENT).alias("frequent"), "start", "phrases")).alias("passages"))
-    joined = texts.select("place", "row", "text").join(listed, "row")
-    cut = materialize(joined.select("place", "row", "text", "passages").mapInArrow(
-        _with_words, "place long, row long, anchor long, frequent boolean, start int, words binary"))
+    path = scratch_path(df.sparkSession, "passages")  # as Parquet, for it takes less space than a checkpoint
+    _passages(texts, _marks(anchors), _marks(anchors.where(F.col("n") >= FREQUENT))).write.parquet(path)
+    cut = df.sparkSession.read.parquet(path)
     shards = -(-total // SHARD_PASSAGES) + 1
     found = cut.where("not frequent").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
         locate_repeats, "row long, start int, end int")
