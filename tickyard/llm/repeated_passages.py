@@ -24,7 +24,7 @@ from tickyard.session import materialize, scratch_path
 PHRASE = 20
 ANCHOR = 5
 LONGEST = 64  # phrases of one passage row
-SHARD_PASSAGES = 10_000
+SHARD_PASSAGES = 1_500  # an automaton of so many stays in a processor's cache
 FREQUENT = 10_000  # passages with one anchor from which they are matched by aggregation
 MARK_BITS = 27  # of the bitmap of recurring anchors
 
@@ -105,32 +105,33 @@ def _passages(texts: DataFrame, recurring: np.ndarray, frequent: np.ndarray) ->
 
 
 def locate_repeats(passages: pa.Table) -> pa.Table:
-    """(row, start, end) of the words of one shard that an earlier equal phrase makes redundant."""
-    rows = sorted(zip(*(passages.column(c).to_pylist() for c in ("place", "start", "row", "words")), strict=True),
-                  key=lambda r: r[:3])
-    letters: dict[bytes, str] = {}
-    streams, first, again = [], {}, set()
-    for place, start, row, raw in rows:
-        own = raw.split()
-        for word in own:
-            if word not in letters:
-                n = len(letters) + 1
-                letters[word] = chr(n if n < 0xD800 else n + 0x800)
-        stream = "".join([letters[word] for word in own])
-        streams.append((place, start, row, stream))
-        for i in range(len(stream) - PHRASE + 1):
-            if first.setdefault(stream[i:i + PHRASE], (place, start + i)) != (place, start + i):
-                again.add(stream[i:i + PHRASE])
+    """(row, start, end) of the words of one shard that an earlier equal phrase makes redundant.
+
+    Each distinct word becomes one letter. Phrases that occur again by their hashes make up the automaton, which
+    finds all their occurrences; of each, the first in the order of places is no repeat.
+    """
+    passages = passages.sort_by([(c, "ascending") for c in ("place", "start", "row")])
+    words = Words.of(passages.column("words").combine_chunks().cast(pa.large_string()))
+    letters = np.unique(words.hash, return_inverse=True)[1] + 1
+    letters[letters >= 0xD800] += 0x800  # these are no characters
+    text = letters.astype("<u4").tobytes().decode("utf-32-le")
+    begin, phrase = words.windows(PHRASE)
+    again = {text[i:i + PHRASE] for i in begin[repeated(phrase)].tolist()}
     found: list[list[int]] = []
     if again:
         automaton = ahocorasick.Automaton()
-        for phrase in again:
-            automaton.add_word(phrase, first[phrase])
+        for number, key in enumerate(again):
+            automaton.add_word(key, number)
         automaton.make_automaton()
-        for place, start, row, stream in streams:
-            for end, origin in automaton.iter(stream):
+        origins: list[tuple[int, int] | None] = [None] * len(again)
+        places = (passages.column(c).to_pylist() for c in ("place", "start", "row"))
+        for place, start, row, a, b in zip(*places, words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
+            for end, number in automaton.iter(text[a:b]):
                 at = start + end - PHRASE + 1
-                if (place, at) > origin:
+                origin = origins[number]
+                if origin is None:
+                    origins[number] = (place, at)
+                elif (place, at) > origin:
                     if found and found[-1][0] == row and found[-1][1] <= at <= found[-1][2]:
                         found[-1][2] = at + PHRASE
                     else:
