@@ -55,6 +55,20 @@ def test_other_languages_and_junk_are_not_kept(spark):
     assert all(found[i].language == truth and found[i].kept for i, *_, truth in given[:300])
 
 
+def test_rarely_declared_languages_are_told_apart(spark):
+    """Two languages made up for the test, each declared by under one in a hundred texts, besides 150 stray codes."""
+    rng = random.Random(8)
+    given = rows(1500)
+    rare = {"cy": "wy dd ll ngh rhw yn fy", "fi": "ää kk uo yö iss tta nen"}
+    strange = [(5000 + i, sentence(rng, 120, rare[code]), code if i % 4 else None, None, code)
+               for i, code in enumerate(["cy", "fi"] * 8)]
+    stray = [(9000 + i, sentence(rng, 40, SYLLABLES["en"]), f"q{i}", None, "en") for i in range(150)]
+    df = spark.createDataFrame(given + strange + stray, "id long, text string, declared string, host string, truth string")
+    found = {r.id: r for r in identify_languages(df.coalesce(2), "id").collect()}
+    assert len(found) == len(given) + len(strange) + len(stray)
+    assert all(found[i].language == truth and found[i].kept for i, *_, truth in given + strange + stray)
+
+
 def test_neighbouring_texts_do_not_matter(spark):
     """Each text's own evidence is the same alone, in a batch and in another order."""
     texts = [t for _, t, *_ in rows(30)] + ["ok", "", "a", None, "xy"]

@@ -11,13 +11,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.llm.words import add_columns, sums, text_bytes, text_chunks
 from tickyard.session import materialize
 
-MOST_LANGUAGES = 100
+TOGETHER = 100  # languages of one chunk that are counted in full tables
+RARE = 0.01  # part of all trigrams below which a language counts for less in what other languages are like
+FEW = 10_000  # values of a kind of evidence that are sent to every task
 OTHER = "other"
 BITS = 15
 NO_SLOT = 1 << BITS
@@ -49,63 +51,82 @@ def train_trigrams(df: DataFrame, languages: tuple[str, ...], text: str = "text"
     when it is further than UNLIKE from the languages' own texts.
     """
     size = NO_SLOT + 1
+    number = {x: i for i, x in enumerate(languages)}
+
+    def rows(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for kind, total in totals.items():
+            at = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(kind * size + at), pa.array(total[at])], ["slot", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(languages) + 1) * size, np.int64)
+        totals: dict[int, np.ndarray] = {}
         for batch in text_chunks(batches, text):
             slots, bounds = _trigrams(batch, text)
-            kinds = [languages.index(x) if x in languages else len(languages) for x in
-                     batch.column(declared).to_pylist()]
-            total += np.bincount(np.repeat(kinds, np.diff(bounds)).astype(np.int64) * size + slots, minlength=len(total))
-        at = np.flatnonzero(total[:len(languages) * size])
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["slot", "n"])
+            kinds = np.array([number.get(x, -1) for x in batch.column(declared).to_pylist()])
+            own, kinds = np.unique(kinds, return_inverse=True)
+            keys = np.repeat(kinds, np.diff(bounds)) * size + slots
+            if len(own) > TOGETHER:
+                keys, n = np.unique(keys, return_counts=True)
+                keys += (own[keys // size] - keys // size) * size
+                yield pa.RecordBatch.from_arrays([pa.array(keys[keys >= 0]), pa.array(n[keys >= 0])], ["slot", "n"])
+                continue
+            for kind, total in zip(own.tolist(), np.bincount(keys, minlength=len(own) * size).reshape(-1, size), strict=True):
+                if kind >= 0:
+                    totals[kind] = totals.get(kind, 0) + total
+            if len(totals) > TOGETHER:
+                yield from rows(totals)
+                totals = {}
+        yield from rows(totals)
 
     found = df.select(text, declared).mapInArrow(count, "slot long, n long").groupBy("slot").agg(
         F.sum("n").alias("n")).toArrow()  # at most one row for each language and slot
-    counts = np.full(len(languages) * size, 0.5)
-    counts[found.column("slot").to_numpy()] += found.column("n").to_numpy()
-    counts = counts.reshape(len(languages), size)[:, :NO_SLOT]
-    shares = counts / counts.sum(1, keepdims=True)
+    slot, n = found.column("slot").to_numpy(), found.column("n").to_numpy()
+    order = np.argsort(slot)
+    slot, n = slot[order], n[order]
+    cuts = np.searchsorted(slot, np.arange(len(languages) + 1) * size)
     out = np.zeros((len(languages) + 1, size), np.float32)
-    out[:-1, :NO_SLOT] = np.log(shares)
+    far, seen = np.zeros(len(languages)), np.zeros(len(languages))
+    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+        counts = np.full(size, 0.5)
+        counts[slot[a:b] - i * size] += n[a:b]
+        counts = counts[:NO_SLOT]
+        shares = counts / counts.sum()
+        out[i, :NO_SLOT] = np.log(shares)
+        far[i] = (1 - UNLIKE) * (shares * np.log(shares)).sum() + UNLIKE * np.log(0.5 / counts.sum())
+        seen[i] = counts.sum() - NO_SLOT / 2
     if languages:
-        own, unseen = (shares * np.log(shares)).sum(1), np.log(0.5 / counts.sum(1))
-        out[-1, :NO_SLOT] = np.mean((1 - UNLIKE) * own + UNLIKE * unseen)
+        weights = np.minimum(1, seen / max(1, seen.sum()) / RARE)
+        out[-1, :NO_SLOT] = np.average(far, weights=weights if weights.any() else None)
     return out
 
 
 def declared_languages(rows: DataFrame, declared: str = "declared") -> tuple[str, ...]:
-    """The languages that at least one in MOST_LANGUAGES of the declaring texts declare."""
-    counts = rows.where(F.col(declared).isNotNull()).groupBy(declared).count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    return tuple(sorted(r[0] for r in counts.where(F.col("count") * MOST_LANGUAGES >= total).collect()))
+    """All languages that texts declare, however few they are."""
+    return tuple(sorted(r[0] for r in rows.where(F.col(declared).isNotNull()).select(declared).distinct().collect()))
 
 
-def _fused(terms: list[list[Column]]) -> Column:
-    """The posterior, as an array, from terms of log-evidence for each language."""
-    logs = F.array(*(sum(parts[1:], parts[0]) for parts in zip(*terms, strict=True)))
-    weights = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
-    total = F.aggregate(weights, F.lit(0.0), lambda a, x: a + x)
-    return F.transform(weights, lambda x: x / total)
+def _verdicts(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
+    """(keys, n, sums): the number of rows with each value of the keys, and the sum of their texts' own verdicts."""
+    each = rows.select(*keys, F.posexplode(F.concat("by_text", F.array(F.lit(1.0)))).alias("at", "p")).where("p > 0")
+    each = each.groupBy(*keys, "at").agg(F.sum("p").alias("p"))
+    found = each.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("at", "p"))).alias("by"))
+    sums = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.try_element_at("by", i), F.lit(0.0)))
+    return found.select(*keys, F.try_element_at("by", F.lit(size)).alias("n"), sums.alias("sums"))
 
 
-def _agreement(rows: DataFrame, value: str, size: int, most: int = 1000) -> Column:
-    """Log-likelihood of each value of a column in each language, from the texts' own verdicts.
+def _with_small(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns of ``table``, a stored one that most often is small enough for every task."""
+    return rows.join(F.broadcast(table) if table.count() <= FEW else table, key, "left")
 
-    Only values that at least one in ``most`` rows has are evidence, so there are no more than ``most``.
-    """
-    n = rows.count()
-    totals = [F.sum(F.col("by_text")[i]).alias(f"n{i}") for i in range(size)]
-    found = rows.where(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("n"), *totals).where(
-        F.col("n") * most >= n).collect()
-    all_of = [sum(r[f"n{i}"] for r in found) for i in range(size)]
-    logs = [(r[value], [float(np.log((r[f"n{i}"] + 1) / (all_of[i] + len(found) + 1))) for i in range(size)])
-            for r in found]
-    neutral = F.array(*[F.lit(0.0)] * size)
-    if not logs:
-        return neutral
-    pairs = [x for v, ls in logs for x in (F.lit(v), F.array(*map(F.lit, ls)))]
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), F.col(value)), neutral)
+
+def _with_agreement(rows: DataFrame, seen: DataFrame, value: str, name: str, size: int) -> DataFrame:
+    """Add the log-likelihood of each row's value of a column in each language, from the texts' own verdicts."""
+    found = materialize(_verdicts(seen.where(F.col(value).isNotNull()), [value], size))
+    whole = found.select(F.posexplode("sums").alias("at", "p")).groupBy("at").agg(F.sum("p").alias("p")).collect()
+    values, totals = found.count(), dict(map(tuple, whole))
+    all_of = F.lit([totals.get(i, 0.0) + values + 1 for i in range(size)])
+    logs = F.zip_with("sums", all_of, lambda n, total: F.log((n + 1) / total))
+    return _with_small(rows, found.select(value, logs.alias(name)), value)
 
 
 def identify_languages(df: DataFrame, id: str, text: str = "text", declared: str = "declared", host: str = "host",
@@ -129,34 +150,38 @@ def identify_languages(df: DataFrame, id: str, text: str = "text", declared: str
         slots, bounds = _trigrams(batch, "_text")
         logs = np.stack([sums(t[slots], bounds) for t in table.value], 1) * TEXT_WEIGHT
         logs -= logs.max(1, keepdims=True)
+        likely = np.exp(logs)
+        likely /= likely.sum(1, keepdims=True)
         blank = [not (x or "").strip() for x in batch.column("_text").to_pylist()]
-        return [pa.array(list(logs), pa.list_(pa.float64())), pa.array(blank)]
+        return [*(pa.array(list(x), pa.list_(pa.float64())) for x in (logs, likely)), pa.array(blank)]
 
-    scored = add_columns(rows, score, "logs array<double>, blank boolean", "_text", drop=("_text",))
+    scored = add_columns(rows, score, "logs array<double>, by_text array<double>, blank boolean", "_text", drop=("_text",))
     parts = F.split("host", r"\.")
     scored = scored.withColumns({
-        "by_text": _fused([[F.col("logs")[i] for i in range(size)]]),
         "domain": F.array_join(F.slice(parts, F.greatest(F.lit(1), F.size(parts) - 1), 2), "."),
         "suffix": F.when(F.size(parts) > 1, F.element_at(parts, -1))})
     scored = materialize(scored)  # narrow rows, read by each of the counts below
 
-    shares = [F.sum(F.col("by_text")[i]).alias(f"n{i}") for i in range(size)]
     seen = scored.where("not blank")
-    whole = seen.agg(F.count("*").alias("n"), *shares).first()
-    common = [((whole[f"n{i}"] or 0) + 1) / (whole["n"] + size) for i in range(size)]
-    hosts = seen.where("host is not null").groupBy("host", "domain").agg(F.count("*").alias("n"), *shares)
-    domains = hosts.groupBy("domain").agg(F.sum("n").alias("all"), *(F.sum(f"n{i}").alias(f"d{i}") for i in range(size)))
-    wider = [(F.col(f"d{i}") + HOST_WEIGHT * common[i]) / (F.col("all") + HOST_WEIGHT) for i in range(size)]
-    prior = hosts.join(domains, "domain").select("host", F.array(*(
-        F.log((F.col(f"n{i}") + HOST_WEIGHT * wider[i]) / (F.col("n") + HOST_WEIGHT)) for i in range(size))).alias("prior"))
-
-    unknown = F.array(*(F.lit(float(np.log(p))) for p in common))
-    says, suffix = _agreement(seen, "declared", size), _agreement(seen, "suffix", size)
-    joined = scored.join(prior, "host", "left").withColumns(
-        {"prior": F.coalesce("prior", unknown), "says": says, "ending": suffix})
-    terms = [[F.col(c)[i] for i in range(size)] for c in ("logs", "prior", "says", "ending")]
-    best = joined.withColumn("p", _fused(terms)).withColumn("probability", F.array_max("p"))
-    language = F.element_at(F.array(*map(F.lit, languages)), F.array_position("p", F.col("probability")).cast("int"))
+    whole = _verdicts(seen, [], size).first()
+    common = [(p + 1) / ((whole.n or 0) + size) for p in whole.sums]
+    hosts = _verdicts(seen.where("host is not null"), ["host", "domain"], size)
+    domains = _verdicts(seen.where("host is not null"), ["domain"], size).toDF("domain", "all", "wider")
+    wider = F.zip_with("wider", F.lit(common), lambda n, p: (n + HOST_WEIGHT * p) / (F.col("all") + HOST_WEIGHT))
+    prior = F.zip_with("sums", wider, lambda n, p: F.log((n + HOST_WEIGHT * p) / (F.col("n") + HOST_WEIGHT)))
+    joined = _with_small(scored, materialize(hosts.join(domains, "domain").select("host", prior.alias("prior"))), "host")
+    joined = _with_agreement(joined, seen, "declared", "says", size)
+    joined = _with_agreement(joined, seen, "suffix", "ending", size)
+
+    fused = F.col("logs")
+    for name, unknown in (("prior", np.log(common).tolist()), ("says", [0.0] * size), ("ending", [0.0] * size)):
+        fused = F.zip_with(fused, F.coalesce(name, F.lit(unknown)), lambda x, y: x + y)
+    best = joined.withColumn("fused", fused).withColumn("top", F.array_max("fused"))
+    total = F.aggregate("fused", F.struct(F.lit(0.0).alias("sum"), F.col("top")),
+                        lambda a, x: F.struct((a["sum"] + F.exp(x - a["top"])).alias("sum"), a["top"].alias("top")),
+                        lambda a: a["sum"])
+    best = best.withColumn("probability", 1 / total)
+    language = F.element_at(F.lit(list(languages)), F.array_position("fused", F.col("top")).cast("int"))
     return best.select(F.col("_id").alias(id), F.when(~F.col("blank"), language).alias("language"),
                        F.when(~F.col("blank"), F.col("probability")).alias("probability"), "declared",
                        (~F.col("blank") & (F.col("probability") >= keep_from) & (language != OTHER)).alias("kept"))
