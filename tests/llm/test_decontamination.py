@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from tests.llm.rows import ODD_TEXTS, sentence
-from tickyard.llm.decontamination import common_words, find_leaks
+from tickyard.llm.decontamination import common_words, find_leaks, latent_space
 
 
 def test_finds_planted_items_and_no_others(spark):
@@ -45,6 +48,19 @@ def test_finds_short_items_of_common_words_among_rare_ones(spark):
     assert {(r.doc_id, r.item_id) for r in found if r.doc_id >= 1000} == {(1000 + i, i) for i, _ in items}
 
 
+def test_space_is_fitted_on_every_text(spark):
+    """Few of very many texts have the items' words; whichever ids they have, all of them shape the space."""
+    rng = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(120)]
+    items = [" ".join(rng.sample(vocabulary, 20)) for _ in range(12)]
+    telling = [(i, " ".join(rng.sample(vocabulary, 12))) for i in range(40)]
+    many = spark.range(400_000).select("id", F.lit("x y").alias("text"))
+    texts = many.union(spark.createDataFrame(telling, "id long, text string"))
+    near = [s.items @ s.items.T for s in (latent_space(texts.withColumn("id", F.col("id") + shift), items, rank=8)
+                                          for shift in (0, 1_000_000))]
+    assert np.allclose(*near, atol=1e-3)
+
+
 def test_common_words_equals_table():
     rng = random.Random(4)
     for _ in range(200):

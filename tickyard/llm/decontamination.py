@@ -1,8 +1,8 @@
 """Find benchmark items in documents, word for word or slightly reworded, by latent semantic retrieval.
 
 Texts are cut into overlapping passages and weighed by TF-IDF on the benchmark's terms. A randomised singular value
-decomposition over a bounded sample of them, with the benchmark's own given equal weight, yields the latent space in
-which all passages and items are compared by cosine. Each candidate must then share most of an item's words in order, and if
+decomposition over all texts, with the benchmark's own passages given equal weight, yields the latent space in which
+all passages and items are compared by cosine. Each candidate must then share most of an item's words in order, and if
 it does not share nearly all, hold the item's answer too.
 """
 
@@ -27,7 +27,7 @@ REWORDED = 0.6  # share that is a leak if the item's answer is there too
 LEAST = 8  # words of an item that is looked for
 KNOWN = 5  # words of the benchmark that a passage needs: the shortest item's share if reworded
 ANSWER = 3  # closing words of an item that count as its answer if none is given
-FIT_PASSAGES = 200_000  # of the texts, by which the space is fitted; term weights and the search take all
+FOLDS = 512  # random directions that terms share, with a sign of their own, while their products are added up
 
 
 @dataclass
@@ -75,22 +75,27 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
-def _gram(words: Words, index: np.ndarray, weight: np.ndarray, test: np.ndarray) -> np.ndarray:
-    """The passages' part of (transposed term matrix) x (term matrix) x (test matrix)."""
-    begin, end = _passages(words, PASSAGE)
-    near = _project(index, weight, begin, end, test)
-    out = np.zeros_like(test)
+def _add_products(words: Words, index: np.ndarray, idf: np.ndarray, signs: np.ndarray, out: np.ndarray) -> None:
+    """Add the passages' part of (transposed term matrix) x (term matrix), its columns folded with signs, to ``out``."""
+    begin = _passages(words, PASSAGE)[0]
     passage = np.repeat(np.arange(len(begin)), np.diff(begin, append=len(index)))
-    order = np.argsort(index, kind="stable")
-    order = order[:np.searchsorted(index[order], len(test))]
-    if len(order):
-        cuts = np.flatnonzero(np.diff(index[order], prepend=-1))
-        out[index[order][cuts]] = np.add.reduceat(near[passage[order]] * weight[order, None], cuts)
-    return out
+    norm = np.bincount(passage, idf[index].astype(np.float64) ** 2, len(begin)) ** 0.25  # once for both factors
+    known = np.flatnonzero(index < len(signs))
+    term, passage = index[known], passage[known]
+    weight = idf[term] / np.maximum(norm[passage], 1e-9)
+    row, column, signed = term * FOLDS, term % FOLDS, weight * signs[term]
+    np.add.at(out, row + column, weight * signed)
+    for step in range(1, PASSAGE):
+        left = np.flatnonzero(passage[step:] == passage[:-step])
+        if not len(left):
+            break
+        right = left + step
+        np.add.at(out, row[left] + column[right], weight[left] * signed[right])
+        np.add.at(out, row[right] + column[left], weight[right] * signed[left])
 
 
 def latent_space(texts: DataFrame, items: list[str], text: str = "text", rank: int = RANK) -> LatentSpace:
-    """Fit the space on about FIT_PASSAGES passages of the texts and all of the items; the items' words bound its size."""
+    """Fit the space on all of the texts and items; the items' words bound its size."""
     own = Words.of(pa.array(items, pa.string()))
     terms = np.unique(own.hash)
     size = len(terms)
@@ -113,28 +118,30 @@ def latent_space(texts: DataFrame, items: list[str], text: str = "text", rank: i
     counts[found.column("term").to_numpy()] = found.column("n").to_numpy()
     idf = np.log((counts[size] + 2) / (np.append(counts[:size], 0) + 1)).astype(np.float32)
 
-    share = min(1.0, FIT_PASSAGES / max(1.0, counts[size]))
-    chosen = texts.where(F.pmod(F.xxhash64(*texts.columns), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
-    test = np.random.default_rng(3).standard_normal((size, rank)).astype(np.float32)
-    shared = context.broadcast((terms, idf, test))
+    random = np.random.default_rng(3)
+    signs, directions = random.choice([-1.0, 1.0], size), random.standard_normal((FOLDS, rank))
+    test = directions[np.arange(size) % FOLDS] * signs[:, None]
+    shared = context.broadcast((terms, idf, signs, directions))
 
-    def gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, idf, test = shared.value
-        total = np.zeros_like(test)
-        for batch in text_chunks(batches, text, 500_000):
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, idf, signs, directions = shared.value
+        total = np.zeros(len(terms) * FOLDS)
+        for batch in text_chunks(batches, text):
             words = Words.of(batch.column(text))
-            index = _terms(words, terms)
-            total += _gram(words, index, idf[index], test)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
+            _add_products(words, _terms(words, terms), idf, signs, total)
+        part = (total.reshape(-1, FOLDS) @ directions).astype(np.float32)
+        yield pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary())], ["part"])
 
-    parts = chosen.select(text).mapInArrow(gram, "part binary").rdd.map(lambda r: np.frombuffer(r.part, np.float32))
+    parts = texts.select(text).mapInArrow(products, "part binary").rdd.map(lambda r: np.frombuffer(r.part, np.float32))
     whole = parts.treeReduce(np.add) if parts.getNumPartitions() else np.zeros(test.size, np.float32)
     index = _terms(own, terms)
-    mine = _gram(own, index, idf[index], test).astype(np.float64)
+    mine = np.zeros(size * FOLDS)
+    _add_products(own, index, idf, signs, mine)
+    mine = mine.reshape(-1, FOLDS) @ directions
     whole = whole.reshape(test.shape).astype(np.float64)
     images = mine / max(1e-9, np.linalg.norm(mine)) + whole / max(1e-9, np.linalg.norm(whole))
     # Nystroem's form of the decomposition: one pass gives the leading right singular vectors.
-    core = test.T.astype(np.float64) @ images
+    core = test.T @ images
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     use = values > values.max() * 1e-7
     basis = np.linalg.svd(images @ (vectors[:, use] / np.sqrt(values[use])), full_matrices=False)[0].astype(np.float32)
