@@ -52,3 +52,21 @@ def test_staging_is_split_free(spark, odd, chunks):
                   .na.fill(-1.0).collect())
     assert len(got) == len(want)
     assert [tuple(str(v) for v in r) for r in got] == [tuple(str(v) for v in r) for r in want]
+
+
+def test_steps_of_several_files_stay_micro_batches(spark):
+    """A step is written by several tasks, also where it has fewer rows than files, and is still one micro-batch."""
+    ids = [*range(300), *[300] * 500, 301]
+    rows = spark.createDataFrame([(i, b'{"symbol":"A","timestamp":1,"price":2.0}') for i in ids], "msg_id long, value binary")
+    messages = rows.select(F.col("msg_id"), F.lit(0).alias("kafka_partition"), F.col("msg_id").alias("kafka_offset"),
+                           F.lit(None).cast("timestamp").alias("arrived_at"), "value")
+    topic, staging = scratch_path(spark, "topic"), BatchTable(scratch_path(spark, "staging"))
+    land_in_steps(messages, topic, 4, files=3)
+    files = spark.read.parquet(topic).groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in files) < 300
+    start_wide_consumer(file_topic_source(spark, topic, 3), WideBatchStager(staging), scratch_path(spark, "ckpt")).awaitTermination()
+    batches = staging.read_with_batch(spark, TICK_TABLE_SCHEMA).groupBy("batch_id").agg(
+        F.min("seq").alias("low"), F.max("seq").alias("high"), F.count("*").alias("n")).orderBy("batch_id").collect()
+    assert sum(r.n for r in batches) == len(ids)
+    assert len(batches) == 3
+    assert all(a.high < b.low for a, b in zip(batches[:-1], batches[1:], strict=True))
