@@ -12,8 +12,9 @@ from tickyard.session import scratch_path
 from tickyard.sources.search_index import SearchIndex
 from tickyard.sources.store import BatchTable
 from tickyard.sources.tables import read_table, table_path
-from tickyard.sources.topic import file_topic_source, land_in_steps
+from tickyard.sources.topic import file_topic_source, files_per_step, land_in_steps, land_messages
 from tickyard.streaming.consumers import WideBatchStager, start_wide_consumer
+from tickyard.streaming.runs import STEPS, watermarked_tick_bars
 from tickyard.streaming.stateful import start_snapshot_index
 
 
@@ -70,3 +71,30 @@ def test_steps_of_several_files_stay_micro_batches(spark):
     assert sum(r.n for r in batches) == len(ids)
     assert len(batches) == 3
     assert all(a.high < b.low for a, b in zip(batches[:-1], batches[1:], strict=True))
+
+
+@pytest.fixture
+def small_reads(spark):
+    """Read tasks of a megabyte, as if tables were large."""
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1m")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_watermarked_bars_do_not_depend_on_the_files_of_a_topic(spark, small_reads):
+    """A topic of many files is replayed by several tasks; ticks that come too late are still dropped."""
+    start = 1_700_000_100_000
+    events = [start + i * 60_000 for i in range(120)]
+    events[100] = start  # comes over an hour late
+    rows = spark.createDataFrame([(i, json.dumps({"symbol": "A", "timestamp": at, "price": 1.0 + i}).encode())
+                                  for i, at in enumerate(events)], "msg_id long, value binary")
+    found = []
+    for files in (1, 40):
+        root = scratch_path(spark, "tables")
+        land_messages(rows.repartition(files, "msg_id") if files > 1 else rows.coalesce(1), table_path(root, "tick_messages"))
+        assert (files_per_step(read_table(spark, root, "tick_messages"), STEPS) > 1) == (files > 1)
+        found.append(sorted(tuple(r) for r in watermarked_tick_bars(spark, root).collect()))
+    assert found[0] == found[1]
+    assert found[0][0][-2] == 5
