@@ -70,3 +70,31 @@ def test_finds_copies_among_pages_of_one_template(spark):
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40) if i != 20], "a long, b long")
     assert {(r.node, r.root) for r in components(links).collect()} == {(i, 0 if i < 21 else 21) for i in range(41)}
+
+
+def test_components_of_links_in_any_order(spark):
+    rng = random.Random(2)
+    links = [(rng.randrange(900), rng.randrange(900)) for _ in range(600)]
+    root = {i: i for link in links if link[0] != link[1] for i in link}
+    for _ in links:  # labels spread along links until all are settled
+        before = dict(root)
+        for a, b in links:
+            if a != b:
+                root[a] = root[b] = min(root[a], root[b])
+        if root == before:
+            break
+    found = components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(found) == len(root)
+    assert {r.node: r.root for r in found} == root
+
+
+def test_settled_links_need_no_further_turn(spark):
+    context = spark.sparkContext
+    context.setJobGroup("settled links", "links of copies to their first text")
+    try:
+        found = components(spark.range(1, 500).selectExpr("id AS a", "id % 5 AS b").where("a >= 5"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = context.statusTracker().getJobIdsForGroup("settled links")
+    assert found.count() == 500
+    assert 0 < len(jobs) <= 6

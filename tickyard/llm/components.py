@@ -8,24 +8,26 @@ from pyspark.sql import functions as F
 from tickyard.session import materialize
 
 
-def components(links: DataFrame) -> DataFrame:
-    """(node, root) for every node of the links (a, b), with the smallest node of its component as root.
+def root_links(links: DataFrame) -> DataFrame:
+    """One link (a, b) from every node of the links (a, b) to the smallest node of its component, which has none itself.
 
-    Alternates two steps on the whole table: each node hands its larger neighbours, then its smaller ones, to the
-    smallest node it knows. A chain of n links settles in about log2(n) turns.
+    In each turn a node is handed on to the smallest neighbour of its smallest neighbour, and its other smaller
+    neighbours are linked to the smallest. A chain of n links settles in about log2(n) turns.
     """
     links = materialize(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                         .distinct())
-    before = None
     while True:
-        both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        ends = links.select(F.posexplode(F.array("a", "b")).alias("below", "node"))
+        ways = ends.groupBy("node").agg(F.count_if(F.col("below") == 0).alias("up"), F.max("below").alias("below"))
+        if ways.where("up + below > 1").isEmpty():
+            return links
         least = links.groupBy("a").agg(F.min("b").alias("m"))
-        moved = links.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = materialize(moved.union(least.select("a", "m")).distinct())
-        now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-                links.select("b", "b").distinct())
-        before = now
+        moved = least.join(least.toDF("m", "above"), "m", "left").select("a", F.coalesce("above", "m").alias("b"))
+        others = links.join(least, "a").where("b != m").select("b", "m")
+        links = materialize(moved.union(others).distinct())
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(node, root) for every node of the links (a, b), with the smallest node of its component as root."""
+    links = root_links(links)
+    return links.toDF("node", "root").union(links.select("b", "b").distinct())

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickyard.llm.components import components
+from tickyard.llm.components import root_links
 from tickyard.llm.words import Words, add_columns, mix, running_hash, slice_hash, text_chunks
 from tickyard.session import materialize
 
@@ -216,16 +216,16 @@ def near_duplicate_classes(df: DataFrame, id: str, text: str = "text") -> DataFr
     best = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("shared"), "b"))
     ranked = materialize(found.withColumn("rank", best))
     links = materialize(_confirmed(ranked.where("rank = 1").select("a", "b"), texts))
-    roots = components(links)
+    roots = root_links(links)
     sides = ranked.where("rank > 1").join(roots.toDF("a", "x"), "a", "left").join(roots.toDF("b", "y"), "b", "left")
     apart = sides.where(F.coalesce("x", "a") != F.coalesce("y", "b")).select("a", "b")
-    roots = components(links.union(_confirmed(apart, texts)).union(
+    roots = root_links(links.union(_confirmed(apart, texts)).union(
         sketched.join(firsts.select("key1", "key2", F.col("id").alias("b")), ["key1", "key2"]).where("id != b").select(
             F.col("id").alias("a"), "b")))
     unsettled = materialize(_unsettled(groups, roots))
     if not unsettled.isEmpty():
         texts = materialize(rows.join(unsettled, "id").groupBy("id").agg(F.first("root").alias("root"), F.first("text").alias("text")))
         more = _confirmed(_by_rare_runs(texts), texts.select("id", "text"))
-        roots = components(roots.toDF("a", "b").union(more))
+        roots = root_links(roots.union(more))
     return sketched.select("id").join(roots.toDF("id", "root"), "id", "left").select(
         F.col("id").alias(id), F.coalesce("root", "id").alias("class"))
