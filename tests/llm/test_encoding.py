@@ -3,11 +3,14 @@
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tests.llm.rows import documents
+from tickyard.llm import encoding
 from tickyard.llm.encoding import encode_texts, vocabulary_json
 from tickyard.llm.lexicon import Lexicon, compile_lexicon
+from tickyard.llm.words import add_columns
 
 TEXTS = ["It's we'll THE<|endoftext|>x <|startoftext|>", "Σίσυφος ΟΔΟΣ İstanbul 1234 ½²", "éa ́b c d\x1ce ​"]
 
@@ -29,6 +32,17 @@ def test_equal_to_library(spark):
     assert encode_texts(df.limit(0)).count() == 0
 
 
+def test_workers_free_the_encoder_when_another_step_begins(spark):
+    df = spark.createDataFrame(documents(n=20), "id long, text string").repartition(4)
+    encode_texts(df).collect()
+
+    def held(batch):
+        caches = (encoding._tokenizer, encoding._lexicon, encoding._encoder)
+        return [pa.array([sum(c.cache_info().currsize for c in caches)] * batch.num_rows, pa.int64())]
+
+    assert {r.held for r in add_columns(df, held, "held long").collect()} == {0}
+
+
 def test_lexicon_finds_its_words_only():
     words = [b"", b"a", b"ab", b"abc", b"bc", b"xbc", "ñu".encode(), b"zzzz"]
     lexicon = Lexicon(compile_lexicon([(w, [i, i + 1]) for i, w in enumerate(words)]))

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -21,7 +20,7 @@ from tokenizers import Tokenizer
 
 from tickyard.llm.lexicon import Lexicon, compile_lexicon
 from tickyard.llm.shared import share_array
-from tickyard.llm.words import Words, add_columns, text_chunks
+from tickyard.llm.words import Words, add_columns, cached_for_step, text_chunks
 
 LEXICON_WORDS = 200_000
 OFTEN = 6  # times in a few megabytes of text from which a word counts as frequent there
@@ -36,7 +35,7 @@ def vocabulary_json(folder: str | None = None) -> str:
         return file.read()
 
 
-@lru_cache(maxsize=2)
+@cached_for_step
 def _tokenizer(definition: str) -> tuple[Tokenizer, list[str]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
@@ -46,7 +45,7 @@ def _tokenizer(definition: str) -> tuple[Tokenizer, list[str]]:
     return tokenizer, [tokenizer.id_to_token(i) or "" for i in range(size)]
 
 
-@lru_cache(maxsize=2)
+@cached_for_step
 def _lexicon(file: str) -> Lexicon:
     return Lexicon(np.load(SparkFiles.get(file), mmap_mode="r"))
 
@@ -113,7 +112,7 @@ class WordEncoder:
         return out
 
 
-@lru_cache(maxsize=2)
+@cached_for_step
 def _encoder(definition: str, file: str) -> WordEncoder:
     return WordEncoder(definition, _lexicon(file))
 

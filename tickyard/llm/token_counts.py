@@ -9,14 +9,14 @@ a chunk does to each state it may be entered in is its state map, and a parallel
 from __future__ import annotations
 
 import os
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from tickyard.llm.words import add_columns, text_bytes
+from tickyard.llm.words import add_columns, cached_for_step, text_bytes
 
 VOCABULARY = "piece_bpe_32k.model"
 LIMIT = 4096
@@ -175,7 +175,7 @@ class TokenCounter:
         return out
 
 
-@lru_cache(maxsize=2)
+@cached_for_step
 def _counter(model: bytes) -> TokenCounter:
     return TokenCounter(model)
 

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from typing import Any
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,8 @@ _BYTE_CODES = np.random.default_rng(20250106).integers(1, 1 << 63, 256, dtype=np
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_step_caches: list[Any] = []
+_step = ""
 
 
 def _power_tables(n: int) -> list[np.ndarray]:
@@ -162,6 +167,26 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
             at = to
 
 
+def cached_for_step(make: Callable) -> Callable:
+    """Keep the latest result of ``make`` for the tasks that a worker runs of one step of ``add_columns``.
+
+    Workers outlive a step, so what it kept would take memory from all later ones; the next step lets it go.
+    """
+    cached = lru_cache(maxsize=1)(make)
+    _step_caches.append(cached)
+    return cached
+
+
+def begin_step(step: str) -> None:
+    """Free what this worker has kept for another step than ``step``."""
+    global _step
+    if step != _step:
+        _step = step
+        for cached in _step_caches:
+            cached.cache_clear()
+        pa.default_memory_pool().release_unused()
+
+
 def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], list[pa.Array]], fields: str, text: str = "text",
                 drop: tuple[str, ...] = (), limit: int = CHUNK_BYTES) -> DataFrame:
     """Add columns computed from whole texts, a few megabytes of text at a time.
@@ -172,8 +197,10 @@ def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], list[pa.Array
     new = StructType.fromDDL(fields)
     names = {f.name.lower() for f in new}
     kept = [f for f in df.schema if f.name.lower() not in names and f.name not in drop]
+    step = uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin_step(step)
         for batch in text_chunks(batches, text, limit):
             columns = [batch.column(f.name) for f in kept] + compute(batch)
             yield pa.RecordBatch.from_arrays(columns, [f.name for f in kept] + [f.name for f in new])
