@@ -8,9 +8,9 @@ from tokenizers import Tokenizer
 
 from tests.llm.rows import documents
 from tickyard.llm import encoding
-from tickyard.llm.encoding import encode_texts, vocabulary_json
+from tickyard.llm.encoding import WordEncoder, encode_texts, vocabulary_json
 from tickyard.llm.lexicon import Lexicon, compile_lexicon
-from tickyard.llm.words import add_columns
+from tickyard.llm.words import Words, add_columns
 
 TEXTS = ["It's we'll THE<|endoftext|>x <|startoftext|>", "Σίσυφος ΟΔΟΣ İstanbul 1234 ½²", "éa ́b c d\x1ce ​"]
 
@@ -43,6 +43,16 @@ def test_workers_free_the_encoder_when_another_step_begins(spark):
     assert {r.held for r in add_columns(df, held, "held long").collect()} == {0}
 
 
+def test_encoder_keeps_a_bounded_number_of_rare_words():
+    texts = [f"w{i}" for i in range(150_000)]  # made up for this test
+    words = Words.of(pa.array([" ".join(texts)]))
+    encoder = WordEncoder(vocabulary_json(), Lexicon(compile_lexicon([])))
+    found = encoder.encode(words.data, words.start, words.end)
+    assert len(encoder.merged) <= 105_000
+    library = Tokenizer.from_str(vocabulary_json()).encode_batch(texts, add_special_tokens=False)
+    assert [f[0] for f in found] == [" ".join(map(str, e.ids)) for e in library]
+
+
 def test_lexicon_finds_its_words_only():
     words = [b"", b"a", b"ab", b"abc", b"bc", b"xbc", "ñu".encode(), b"zzzz"]
     lexicon = Lexicon(compile_lexicon([(w, [i, i + 1]) for i, w in enumerate(words)]))

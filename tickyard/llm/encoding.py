@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ from tickyard.llm.words import Words, add_columns, cached_for_step, text_chunks
 
 LEXICON_WORDS = 200_000
 OFTEN = 6  # times in a few megabytes of text from which a word counts as frequent there
-_CACHE_WORDS = 400_000
+_CACHE_WORDS = 100_000  # about 30 MB in each Python worker
+_MERGED_TOGETHER = 2000  # words; the library's result takes far more memory than the ids
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -92,8 +94,6 @@ class WordEncoder:
     def encode(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[tuple[str, str, int]]:
         numbers = self.lexicon.find(data, start, end).tolist()
         raw, out, unseen = data.tobytes(), [], {}
-        if len(self.merged) > _CACHE_WORDS:
-            self.merged.clear()
         for i, (number, a, b) in enumerate(zip(numbers, start.tolist(), end.tolist(), strict=True)):
             if number >= 0:
                 found = self.listed.get(number)
@@ -104,10 +104,11 @@ class WordEncoder:
                 if found is None:
                     unseen[i] = raw[a:b]
             out.append(found)
-        if unseen:
-            texts = [w.decode() for w in unseen.values()]
-            for (i, word), e in zip(unseen.items(), self.tokenizer.encode_batch_fast(texts, add_special_tokens=False),
-                                    strict=True):
+        for some in batched(unseen.items(), _MERGED_TOGETHER):
+            if len(self.merged) > _CACHE_WORDS:
+                self.merged.clear()
+            texts = [word.decode() for _, word in some]
+            for (i, word), e in zip(some, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
                 out[i] = self.merged[word] = self.entry(e.ids)
         return out
 
