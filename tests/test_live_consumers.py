@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tickyard.operators.ticks import decode_wide_ticks, required_fields
 from tickyard.operators.universe import symbol_master, with_listing
-from tickyard.schemas import LISTING_COLUMNS, MESSAGE_SCHEMA, SLIM_SCHEMA, WIDE_COLUMNS, WIDE_SCHEMA
+from tickyard.schemas import LISTING_COLUMNS, MESSAGE_SCHEMA, SLIM_SCHEMA, TICK_TABLE_SCHEMA, WIDE_COLUMNS, WIDE_SCHEMA
 from tickyard.session import scratch_path
 from tickyard.sources.store import BatchTable, ChangeLogTable
 from tickyard.sources.tables import read_table
 from tickyard.sources.topic import file_topic_source, land_in_steps, land_messages
 from tickyard.streaming import drills, live
 from tickyard.streaming.consumers import WideBatchStager, run_together, start_slim_index, start_wide_consumer
+from tickyard.streaming.runs import QUARANTINE_SCHEMA
 from tickyard.streaming.stateful import start_streaming_dedup, start_watermarked_bars
 
 ARRIVED = dt.datetime(2025, 1, 6)
@@ -85,6 +86,31 @@ def test_one_failure_stops_all(spark, places):
     assert not started[0].isActive
 
 
+@pytest.mark.parametrize("more", [{}, {"preview": lambda rows: rows.collect()}, {"quarantine": True}])
+def test_batch_is_kept_only_when_read_again_and_only_as_needed(spark, more):
+    plans = []
+
+    class PlannedTable(BatchTable):
+        def write(self, batch, batch_id):
+            plans.append(batch._jdf.queryExecution().withCachedData().toString())
+            return super().write(batch, batch_id)
+
+    topic, staging = scratch_path(spark, "topic"), PlannedTable(scratch_path(spark, "staging"))
+    held = BatchTable(scratch_path(spark, "held")) if "quarantine" in more else None
+    # Made up for the test: five messages that are not staged, then two that are.
+    rows = messages(spark, [b"junk", b"", tick(None, 3), tick("A", None), tick("A", 4, None), tick("A", 1), tick("", 2)])
+    for part in (rows.where("msg_id < 5"), rows.union(rows)):  # nothing to stage, then every message twice
+        land_messages(part.coalesce(1), topic)
+    start_wide_consumer(file_topic_source(spark, topic, 1), WideBatchStager(staging, **{**more, "quarantine": held}),
+                        scratch_path(spark, "ckpt")).awaitTermination()
+    found = staging.read_with_batch(spark, TICK_TABLE_SCHEMA).select("seq", "symbol", "timestamp", "batch_id").collect()
+    assert sorted(map(tuple, found)) == [(5, "A", 1, 1)] * 2 + [(6, "", 2, 1)] * 2
+    assert ["InMemoryRelation" in p for p in plans] == [bool(more)]
+    assert ("kafka_offset" in plans[0]) == (held is not None)
+    if held is not None:
+        assert held.read(spark, QUARANTINE_SCHEMA).count() == 15
+
+
 def test_stopped_between_batches(spark):
     topic, index, checkpoint = (scratch_path(spark, n) for n in ("topic", "index", "ckpt"))
     land_in_steps(messages(spark, [tick("A", i) for i in range(30)]), topic, 3)

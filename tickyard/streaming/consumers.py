resume_wide_consumer: keep a batch in memory only when it is read again

Symptom: the wide consumer put every micro-batch into Spark's cache, raw messages included, even where the only reader was the write to staging.
Evidence: on 364,393 messages each of the five batch runs filled the cache in one stage (the four slowest stages of the job) and read it back in the next; the plans held 10 scans of cached tables.
Fix: a batch is cached only if a quarantine or a preview reads it too, and the stream drops rejected messages, raw texts and broker columns unless there is a quarantine. Without a cache, one row is fetched to see whether a batch is empty.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 584 -> 455 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 2.53 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2068 -> 1535 s, shuffle 4.18 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 30.43 -> 12.88 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 615 -> 455 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 2.53 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickyard.operators.ticks import batch_preview, decode_slim_ticks, decode_wide_ticks, is_valid_tick, \
-    quarantine_rows
+    quarantine_rows, required_fields
 from tickyard.operators.universe import with_listing
 from tickyard.schemas import SLIM_COLUMNS, WIDE_COLUMNS
 
@@ -37,9 +37,10 @@ def _trigger(writer, trigger: dict[str, object] | None):
 class WideBatchStager:
     """``foreachBatch`` handler of the wide consumer.
 
-    Each batch is persisted once and then written, optionally quarantined and
-    previewed, so the topic is read once per batch; the write itself counts
-    the rows. ``more`` names columns that are staged beside the wide fields.
+    Each batch is written, optionally quarantined and previewed; the write
+    itself counts the rows. A batch with a quarantine or a preview is persisted
+    once, so that the topic is read once per batch; one that is only written
+    is not kept. ``more`` names columns that are staged beside the wide fields.
     """
 
     def __init__(self, staging, quarantine=None, preview: Callable[[DataFrame], None] | None = None,
@@ -53,12 +54,15 @@ class WideBatchStager:
         self.more = more or []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        read_again = self.quarantine is not None or self.preview is not None
+        if read_again:
+            batch = batch.persist()
         try:
             valid = batch.where(is_valid_tick()).select(F.col("msg_id").alias("seq"), *WIDE_COLUMNS, *self.more)
             if self.quarantine is not None:
                 self.quarantine.write(quarantine_rows(batch), batch_id)
-            if valid.isEmpty():
+            # Unlike isEmpty, take looks into no more partitions than it needs to find a row.
+            if valid.isEmpty() if read_again else not valid.take(1):
                 self.report(f"batch {batch_id}: empty, skipped")
                 return
             counts = Observation()
@@ -69,7 +73,8 @@ class WideBatchStager:
             if self.preview is not None:
                 self.preview(batch_preview(valid, 20, "seq"))
         finally:
-            batch.unpersist()
+            if read_again:
+                batch.unpersist()
 
 
 def show_preview(rows: DataFrame) -> None:
@@ -84,8 +89,12 @@ def start_wide_consumer(source: DataFrame, stager: WideBatchStager, checkpoint:
 
     With a symbol ``master`` each tick gets the listing columns of its exact
     symbol before it is staged, or nulls; the stager's ``more`` names them.
+    Rejected messages and raw texts reach only a stager with a quarantine.
     """
-    decoded = decode_wide_ticks(source, MESSAGE_KEEP)
+    if stager.quarantine is None:
+        decoded = required_fields(decode_wide_ticks(source))
+    else:
+        decoded = decode_wide_ticks(source, MESSAGE_KEEP)
     if master is not None:
         decoded = with_listing(decoded, master)
     writer = decoded.writeStream.outputMode("append").foreachBatch(stager) \
