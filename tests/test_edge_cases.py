@@ -74,6 +74,15 @@ def test_decode_cases(spark, text, symbol, timestamp, price):
         assert row.price == price
 
 
+@pytest.mark.parametrize("value, name", [
+    ('"Acme"', "Acme"), ('""', ""), ('"3M"', "3M"), ('"-1"', "-1"), ('"true"', "true"), ('"truest"', "truest"), ('"NaN"', "NaN"),
+    ('"{}"', "{}"), ("3", None), ("-1.5", None), ("true", None), ("false", None), ("NaN", None), ("-Infinity", None),
+    ('{"x":1}', None), ("[]", None), ("null", None),
+])
+def test_name_must_be_a_string(spark, value, name):
+    assert decode_one(spark, BASE + f',"name":{value}}}').name == name
+
+
 def test_decode_keeps_other_fields_when_one_is_mistyped(spark):
     row = decode_one(spark, BASE + ',"beta":"n/a","eps":1.5,"name":"Caf\\u00e9 \\"Q\\""}')
     assert row.beta is None and row.eps == 1.5 and row.name == 'Café "Q"'

consume_wide_ticks: let Java compile the decoding of wide ticks

Symptom: decoding was most of the job's CPU, although each message is read and parsed only once.
Evidence: five or six tests on each text field made the generated method 10,562 bytes long, and Java only interprets methods of more than 8,000 bytes. With the same tests left out of the text fields or out of the number fields, decoding took 55 to 65% of the time.
Fix: a single pattern per text field finds the same values as the former tests did; the method now has 7,141 bytes. Every job that decodes wide ticks gains from it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 395 -> 311 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 1.33 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1520 -> 854 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.23 -> 7.96 GB, longest task 46 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 496 -> 287 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 1.33 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -62,6 +62,9 @@ def is_special(x: Column) -> Column:
 # Text fields that also take a JSON number's text (the symbol); others must be JSON strings.
 NUMBER_TEXT_FIELDS = frozenset({"symbol"})
 
+# How the text of a boolean, object, array, NaN or infinity begins or reads as a whole.
+_OTHER_TYPES = r'true\z|false\z|\{|\[|"?-?(NaN|Infinity)"?$'
+
 
 def guard_field(text: Column, name: str, value: Column, dtype: T.DataType) -> Column:
     """Apply the type guards of the message format to one parsed field."""
@@ -69,10 +72,9 @@ def guard_field(text: Column, name: str, value: Column, dtype: T.DataType) -> Co
         return F.when(is_special(value) & _key_holds_string(text, name), F.lit(None).cast(dtype)) \
             .otherwise(value)
     if isinstance(dtype, T.StringType):
-        suspicious = (value.isin("true", "false") | value.startswith("{") | value.startswith("[")
-                      | value.rlike('^"?-?(NaN|Infinity)"?$'))
-        if name not in NUMBER_TEXT_FIELDS:
-            suspicious = suspicious | value.rlike("^-?[0-9]")
+        # A single test: with several for each wide field, the method that Spark generates passes the
+        # 8,000 bytes up to which Java compiles methods, and is interpreted for every row.
+        suspicious = value.rlike(f"^({_OTHER_TYPES})" if name in NUMBER_TEXT_FIELDS else f"^({_OTHER_TYPES}|-?[0-9])")
         return F.when(suspicious & ~_key_holds_string(text, name), F.lit(None).cast(dtype)) \
             .otherwise(value)
     return value
