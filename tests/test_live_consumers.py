@@ -5,6 +5,7 @@ import json
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickyard.operators.ticks import decode_wide_ticks, required_fields
 from tickyard.operators.universe import symbol_master, with_listing
@@ -140,6 +141,23 @@ def test_enriched_stream_equals_batch(spark, tables_root, steps):
     assert sorted(found.select(*text).collect()) == sorted(wanted.select(*text).collect())
 
 
+def test_listings_are_read_once_for_all_batches_of_a_stream(spark):
+    listed = [{"symbol": "A", "mic": "X1"}, {"symbol": "A", "mic": "X2"}, {"symbol": None, "mic": "X3"}, 7, {"symbol": "", "mic": "X4"}]
+    responses = spark.createDataFrame([(1, "US", 200, json.dumps(listed)), (2, "L", 200, None), (3, "T", 500, "[]")],
+                                      "exch_ord int, exchange string, status int, body string")
+    topic, staging, more = scratch_path(spark, "topic"), BatchTable(scratch_path(spark, "staging")), LISTING_COLUMNS[1:]
+    for ticks in ([tick("A", 1), tick("A", 1), tick("a", 2)], [tick(None, 3), tick("", 4), tick("A", 5)]):
+        land_messages(messages(spark, ticks).coalesce(1), topic)
+    source = file_topic_source(spark, topic, 1)
+    joined = with_listing(decode_wide_ticks(source), symbol_master(responses))
+    assert "posexplode" not in joined._jdf.queryExecution().analyzed().toString()
+    start_wide_consumer(source, WideBatchStager(staging, more=more), scratch_path(spark, "ckpt"),
+                        master=symbol_master(responses)).awaitTermination()
+    schema = StructType([*WIDE_SCHEMA.fields, *(StructField(c, StringType()) for c in more)])
+    found = staging.read_with_batch(spark, schema).select("batch_id", "symbol", "timestamp", F.coalesce("mic", F.lit("none"))).collect()
+    assert sorted(map(tuple, found)) == [(0, "A", 1, "X1"), (0, "A", 1, "X1"), (0, "a", 2, "none"), (1, "", 4, "X4"), (1, "A", 5, "X1")]
+
+
 def test_late_tick_is_dropped_after_its_window_closed(spark):
     topic, bars = scratch_path(spark, "topic"), scratch_path(spark, "bars")
     start, minute = 1_736_150_400_000, 60_000

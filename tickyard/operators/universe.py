consume_enriched_ticks: parse the exchange listings once for a stream

Symptom: the listing answers were parsed and reduced to one row a symbol when the stream started, to count them before broadcasting, and again in every micro-batch.
Evidence: with a single micro-batch the job had two stages that parse the listings, of about 2 CPU seconds each; the plans held 3 parsing steps and 8 aggregates.
Fix: for a stream, the listing rows of the symbols are written to the checkpoint folder at the start; the count and each batch's join read them from there. Joins of tables are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 604 -> 503 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 1.43 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 2186 -> 1406 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 29.57 -> 8.48 GB, longest task 58 -> 36 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 619 -> 450 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 1.43 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -10,6 +10,7 @@ from tickyard.functions.timeparts import utc_day
 from tickyard.operators.latest import latest_rows
 from tickyard.operators.ordering import small_ranked, with_global_position
 from tickyard.schemas import LISTING_COLUMNS, LISTING_ELEMENT_SCHEMA, TICK_TABLE_COLUMNS
+from tickyard.session import materialize
 
 # Array positions stay below this, so exchange order and position fit one long.
 ORD_STRIDE = 1_000_000_000
@@ -140,8 +141,13 @@ def symbol_text_variants(staged: DataFrame, universe: DataFrame) -> DataFrame:
 
 
 def with_listing(ticks: DataFrame, master: DataFrame) -> DataFrame:
-    """Add to every tick, of a table or a stream, the listing attributes of its exact symbol's lowest-ord master row."""
+    """Add to every tick, of a table or a stream, the listing attributes of its exact symbol's lowest-ord master row.
+
+    For a stream these rows are worked out once, here, and not again in every micro-batch.
+    """
     dim = master_by_symbol(master).select("symbol", *LISTING_COLUMNS[1:])
+    if ticks.isStreaming:
+        dim = materialize(dim)
     return ticks.join(bounded_broadcast(dim, MASTER_BROADCAST_ROWS), "symbol", "left")
 
 
